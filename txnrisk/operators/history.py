@@ -155,9 +155,9 @@ def apply_snapshot(
 
 def check_increasing(history: DataFrame, effective_at: datetime) -> None:
     """Refuse a load whose effective time is not after every stored version start."""
-    latest = history.agg(F.max("valid_from").alias("m")).first()["m"]
-    if latest is not None and not effective_at > latest:
-        raise ValueError(f"effective_at {effective_at} must be after the latest version start {latest}")
+    stale = history.agg(F.max("valid_from") >= F.lit(effective_at).cast("timestamp")).first()[0]
+    if stale:
+        raise ValueError(f"effective_at {effective_at} must be after the latest version start")
 
 
 def history_from_loads(silver: DataFrame, effective_times: Sequence[datetime]) -> DataFrame:

@@ -74,47 +74,63 @@ def upsert_table(
 ) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path`` and return the stored table.
 
-    Only the partitions that receive a row, or that hold an older version of
-    an updated key, are rewritten: their merged rows are first written to a
-    staging folder of this run, then swapped in with a dynamic partition
-    overwrite, so a job never overwrites the files it is reading.  When the
-    table does not exist yet it is created.  The table's schema follows the
-    updates (see :func:`sync_schema`).
+    The updates are first written to a staging folder of this run, which
+    cuts their lineage to the table (they are often selected by the table's
+    own high-water mark).  Only the partitions that receive a row, or that
+    hold an older version of an updated key, are rewritten: their merged
+    rows are staged too and then swapped in with a dynamic partition
+    overwrite, so a job never overwrites files it is still reading.  When
+    the table does not exist yet it is created.  The table's schema follows
+    the updates (see :func:`sync_schema`).  The staging folder is removed
+    at the end.
     """
-    if not _exists(spark, path):
-        writer = latest_per_key(updates, key, order).write.mode("overwrite")
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-        return spark.read.parquet(path).select(*updates.columns)
-    target = sync_schema(spark.read.parquet(path), updates.schema)
-    if partition_by is None:
-        merged = merge_upsert(target, updates, key, order)
-        staging = os.path.join(path + "_staging", uuid.uuid4().hex)
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).select(*updates.columns)
-    touched_keys = updates.select(key).distinct()
-    old_parts = target.join(touched_keys, key, "left_semi").select(partition_by)
-    parts = updates.select(partition_by).union(old_parts).distinct()
-    affected = target.join(parts, partition_by, "left_semi")
-    merged = merge_upsert(affected.select(*updates.columns), updates, key, order)
     staging = os.path.join(path + "_staging", uuid.uuid4().hex)
-    merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-    staged = spark.read.parquet(staging).select(*updates.columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
-    # A touched partition whose every row moved to another partition gets no
-    # file from the dynamic overwrite; replace it with an empty one.  The list
-    # holds partition values only (bounded by the partition count).
-    emptied = parts.join(staged.select(partition_by).distinct(), partition_by, "left_anti").collect()
-    for row in emptied:
-        value = row[partition_by]
-        folder = os.path.join(path, f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
-        spark.createDataFrame([], staged.drop(partition_by).schema).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(path).select(*updates.columns)
+    updates.write.mode("overwrite").parquet(os.path.join(staging, "updates"))
+    upd = spark.read.parquet(os.path.join(staging, "updates")).select(*updates.columns)
+    try:
+        if not _exists(spark, path):
+            writer = latest_per_key(upd, key, order).write.mode("overwrite")
+            (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+            return spark.read.parquet(path).select(*updates.columns)
+        target = sync_schema(spark.read.parquet(path), upd.schema)
+        merged_path = os.path.join(staging, "merged")
+        if partition_by is None:
+            merge_upsert(target, upd, key, order).write.mode("overwrite").parquet(merged_path)
+            spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path).select(*updates.columns)
+        touched_keys = upd.select(key).distinct()
+        old_parts = target.join(touched_keys, key, "left_semi").select(partition_by)
+        parts = upd.select(partition_by).union(old_parts).distinct()
+        # Partition values only: bounded by the number of partitions, not rows.
+        touched = [r[0] for r in parts.collect()]
+        affected = target.join(F.broadcast(spark.createDataFrame([(v,) for v in touched], parts.schema)), partition_by, "left_semi")
+        merged = merge_upsert(affected.select(*upd.columns), upd, key, order)
+        merged.write.mode("overwrite").partitionBy(partition_by).parquet(merged_path)
+        staged = spark.read.parquet(merged_path).select(*updates.columns)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by)
+            .parquet(path)
+        )
+        # A touched partition whose every row moved to another partition gets no
+        # file from the dynamic overwrite; replace it with an empty one.
+        kept = {r[0] for r in staged.select(partition_by).distinct().collect()}
+        for value in touched:
+            if value not in kept:
+                name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+                folder = os.path.join(path, f"{partition_by}={name}")
+                spark.createDataFrame([], staged.drop(partition_by).schema).write.mode("overwrite").parquet(folder)
+        return spark.read.parquet(path).select(*updates.columns)
+    finally:
+        _remove(spark, staging)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module created (through Hadoop's file system, so it works on any store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

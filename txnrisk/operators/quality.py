@@ -242,7 +242,8 @@ def store_failures(df: DataFrame, checks: Sequence[Check], path: str, label: str
     """Write the failing rows partitioned by check and return them as stored."""
     rows = failing_rows(df, checks, label)
     rows.write.mode("overwrite").partitionBy(label).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*rows.columns)
+    schema = T.StructType([f for f in rows.schema.fields if f.name != label] + [T.StructField(label, T.StringType())])
+    return df.sparkSession.read.schema(schema).option("basePath", path).parquet(path).select(*rows.columns)
 
 
 def model_tests() -> dict[str, list[Check]]:

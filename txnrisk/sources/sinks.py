@@ -50,6 +50,13 @@ def read_bronze(spark: SparkSession, root: str, upto_batch: int | None = None) -
     return df.select(*BRONZE_COLUMNS)
 
 
+def read_bronze_batch(spark: SparkSession, root: str, batch_id) -> DataFrame:
+    """Read one Bronze batch folder (empty when the batch wrote no rows)."""
+    schema = _with_partitions(BRONZE, "merchant_category")
+    path = os.path.join(root, f"batch_id={batch_id}")
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*BRONZE_COLUMNS)
+
+
 def write_dead_letters(dead: DataFrame, root: str, batch_id) -> str:
     """Write one batch of dead letters as JSON lines."""
     return write_batch(dead.select(*[f.name for f in DEAD_LETTER.fields]), root, batch_id, fmt="json")
