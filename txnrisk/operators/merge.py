@@ -86,7 +86,7 @@ def upsert_table(
     """
     staging = os.path.join(path + "_staging", uuid.uuid4().hex)
     updates.write.mode("overwrite").parquet(os.path.join(staging, "updates"))
-    upd = spark.read.parquet(os.path.join(staging, "updates")).select(*updates.columns)
+    upd = spark.read.schema(updates.schema).parquet(os.path.join(staging, "updates")).select(*updates.columns)
     try:
         if not _exists(spark, path):
             writer = latest_per_key(upd, key, order).write.mode("overwrite")
@@ -105,6 +105,8 @@ def upsert_table(
         touched = [r[0] for r in parts.collect()]
         affected = target.join(F.broadcast(spark.createDataFrame([(v,) for v in touched], parts.schema)), partition_by, "left_semi")
         merged = merge_upsert(affected.select(*upd.columns), upd, key, order)
+        if not touched:
+            return spark.read.parquet(path).select(*updates.columns)
         merged.write.mode("overwrite").partitionBy(partition_by).parquet(merged_path)
         staged = spark.read.parquet(merged_path).select(*updates.columns)
         (

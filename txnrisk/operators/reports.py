@@ -85,7 +85,9 @@ def score_distribution(bronze: DataFrame) -> DataFrame:
     )
 
 
-AUDIT_ORDER = (F.desc("transaction_ts"), F.asc("transaction_id"))
+def audit_order() -> tuple[Column, Column]:
+    """Newest payment first, ties by transaction id."""
+    return (F.desc("transaction_ts"), F.asc("transaction_id"))
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -114,10 +116,11 @@ def audit_trail(fact: DataFrame, customer_id: str | None = None, limit: int | No
     rows = fact.where(F.col("is_suspicious"))
     if customer_id is not None:
         rows = rows.where(F.col("customer_id") == customer_id)
+    order = audit_order()
     if limit is not None:
-        top = rows.orderBy(*AUDIT_ORDER).limit(limit)
-        return top.select(F.row_number().over(Window.orderBy(*AUDIT_ORDER)).cast("int").alias("rank"), *rows.columns)
-    return rank_rows(rows, AUDIT_ORDER)
+        top = rows.orderBy(*order).limit(limit)
+        return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *rows.columns)
+    return rank_rows(rows, order)
 
 
 def approx_distinct_customers_daily(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
