@@ -280,6 +280,8 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 # Strict event-contract violations of every landed payment.
+# NaN is spelled "neither finite nor infinite": DuckDB folds isnan() from parquet
+# column statistics, which leave NaN out, and would miss NaN amounts.
 EVENT_CONTRACT_SQL = f"""
 WITH t AS ({LANDED_PAYMENTS_SQL}),
 v AS (
@@ -293,7 +295,7 @@ v AS (
     CASE WHEN merchant_country IS NULL THEN 'missing_merchant_country' END,
     CASE WHEN card_present IS NULL THEN 'missing_card_present' END,
     CASE WHEN transaction_ts IS NULL THEN 'missing_transaction_ts' END,
-    CASE WHEN amount IS NOT NULL AND (isnan(amount) OR NOT amount > 0) THEN 'amount_not_positive' END,
+    CASE WHEN amount IS NOT NULL AND ((NOT isfinite(amount) AND NOT isinf(amount)) OR NOT amount > 0) THEN 'amount_not_positive' END,
     CASE WHEN merchant_category NOT IN ('GROCERY', 'ELECTRONICS', 'TRAVEL', 'DINING', 'GAS', 'ONLINE', 'ATM', 'OTHER')
       THEN 'unknown_category' END,
     CASE WHEN length(merchant_country) <> 2 THEN 'country_length' END,
