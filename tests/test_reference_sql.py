@@ -18,6 +18,7 @@ PAIRS = {
     "dim_customers_rebuild": R.DIM_CUSTOMERS_SQL,
     "mart_refresh_fact": R.FACT_SQL,
     "bronze_suite_results": R.BRONZE_SUITE_SQL,
+    "scan_sql_query": R.BRONZE_SUITE_SQL,
     "validate_event_contract": R.EVENT_CONTRACT_SQL,
     "merge_upsert_corrections": R.LATEST_PAYMENTS_SQL,
     "customer_history_scd2": R.SNAPSHOT_HISTORY_SQL,

@@ -169,6 +169,32 @@ def bronze_suite_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_bronze_suite(scored(spark, data_dir))
 
 
+# The latest 15 minutes of Bronze, as the quality suite reads it from the warehouse.
+LATEST_BRONZE_QUERY = """
+SELECT * FROM bronze_transactions
+WHERE ingested_at >= (SELECT max(ingested_at) FROM bronze_transactions) - INTERVAL 15 MINUTES
+"""
+
+
+def scan_sql_query(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = LATEST_BRONZE_QUERY,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The Bronze suite on a query result read from the SQL warehouse.
+
+    With ``url`` the query runs in an external warehouse over JDBC and must
+    return Bronze columns.  Without it, scored Bronze is the session view
+    ``bronze_transactions`` and Spark SQL answers the query, so the suite
+    sees exactly the rows a warehouse holding Bronze would return.
+    """
+    if url is None:
+        scored(spark, data_dir).createOrReplaceTempView("bronze_transactions")
+    return quality.run_bronze_suite(tables.read_sql_query(spark, query, url, properties))
+
+
 def store_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows failing each row check, written partitioned by the failed check."""
     checks = [c for c in quality.bronze_suite(F.current_timestamp()) if c.kind not in ("row_age", "row_count")]

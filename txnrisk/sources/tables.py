@@ -45,3 +45,45 @@ def read_tier_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingested_upto(df: DataFrame, as_of) -> DataFrame:
     """Rows landed at or before ``as_of`` (pushed into the scan as a filter)."""
     return df.where(F.col("ingested_at") <= F.lit(as_of))
+
+
+def read_sql_query(
+    spark: SparkSession,
+    query: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound=None,
+    upper_bound=None,
+    num_partitions: int | None = None,
+    fetch_size: int = 10_000,
+) -> DataFrame:
+    """Result of a SQL query, as the input of the quality checks.
+
+    With ``url`` the query runs in an external SQL warehouse over JDBC
+    (driver, user and password go in ``properties``).  Given a numeric,
+    date or timestamp ``partition_column`` of the result with its bounds
+    and ``num_partitions``, Spark reads the result with that many parallel
+    range queries over the subquery, one per task, rather than through a
+    single connection; rows outside the bounds still land in the first or
+    last range.  Without ``url`` the query runs on Spark SQL over the
+    session's tables and views, so the scan, filters and pruning stay in
+    Catalyst.
+    """
+    if url is None:
+        return spark.sql(query)
+    reader = spark.read.format("jdbc").option("url", url).option("fetchsize", str(fetch_size))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is None:
+        return reader.option("query", query).load()
+    if lower_bound is None or upper_bound is None or not num_partitions:
+        raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
+    return (
+        reader.option("dbtable", f"({query}) scanned")
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", str(lower_bound))
+        .option("upperBound", str(upper_bound))
+        .option("numPartitions", str(num_partitions))
+        .load()
+    )
