@@ -20,15 +20,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_LOCAL_ROOT: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set one only for local sessions."""
+    """The session's shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts, so a
+    local-mode session started without it gets one temporary folder per
+    application instead; a cluster session without it is refused.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or ""
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="txnrisk-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOT.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="txnrisk-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
