@@ -31,8 +31,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "id", "text", F.octet_length("text").alias("n_bytes"), F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("start")
     )
     sizes = keep(rows.drop("text"), "sizes")
-    lengths = sizes.groupBy("n_bytes").count().where("count > 1")
-    tied = sizes.join(lengths, "n_bytes", "left_semi").groupBy("n_bytes", "start").count().where("count > 1")
+    starts = sizes.groupBy("n_bytes", "start").count()
+    lengths = starts.groupBy("n_bytes").agg(F.sum("count").alias("n")).where("n > 1")
+    tied = starts.join(lengths, "n_bytes", "left_semi").where("count > 1")
     tied = keep(tied.select("n_bytes", "start", F.lit(True).alias("tied")), "tied")
 
     digest = F.unhex(F.sha2("text", 256))
