@@ -21,17 +21,17 @@ def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     return dealt
 
 
-def lay_out(tokens: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids and their positions in ``tokens`` as (time, lane) tables, longest lane first; -1 after a lane's end."""
+def lay_out(lengths: np.ndarray, most: int) -> np.ndarray:
+    """Places of all tokens as a (time, lane) table, longest lane first; -1 after a lane's end."""
     starts = np.cumsum(lengths) - lengths
     dealt = sorted(lanes(lengths, most), key=lambda d: -lengths[d].sum())
-    table = np.full((max(int(lengths[d].sum()) for d in dealt), len(dealt)), -1, np.int64)
+    table = np.full((max(int(lengths[d].sum()) for d in dealt), len(dealt)), -1, np.int32)
     for lane, d in enumerate(dealt):
         at = 0
         for i in d:
             table[at : at + lengths[i], lane] = np.arange(starts[i], starts[i] + lengths[i])
             at += lengths[i]
-    return np.where(table < 0, -1, tokens[table]), table
+    return table
 
 
 @dataclass
@@ -120,18 +120,19 @@ class Gru:
         Texts are read in windows side by side; the state is carried from window
         to window until the text ends.
         """
-        table, places = lay_out(tokens, lengths, most)
+        table = lay_out(lengths, most)
         found = np.zeros(len(tokens))
         state, last = np.zeros((table.shape[1], len(self.recur)), "f4"), np.zeros(table.shape[1], np.int64)
         for start in range(0, len(table), WINDOW):
             busy = int((table[start] >= 0).sum())
-            part, state, last = table[start : start + WINDOW, :busy], state[:busy], last[:busy]
+            places, state, last = table[start : start + WINDOW, :busy], state[:busy], last[:busy]
+            part = np.where(places < 0, -1, tokens[places])
             states = np.empty((len(part), *state.shape), "f4")
             for t, now in enumerate(part):
                 state = self.step(last, state * (last != 0)[:, None])[0]
                 states[t], last = state, np.maximum(now, 0)
             real = part >= 0
-            found[places[start : start + WINDOW, :busy][real]] = self.log_probs(states[real], part[real])[0]
+            found[places[real]] = self.log_probs(states[real], part[real])[0]
         return found
 
     def gradients(self, part: np.ndarray, state: np.ndarray, last: np.ndarray) -> tuple[Gru, np.ndarray, np.ndarray, float]:
@@ -164,12 +165,13 @@ class Gru:
     def trained(self, tokens: np.ndarray, lengths: np.ndarray, most: int = 64, rate: float = 0.004) -> Gru:
         """One pass of truncated backpropagation through time over the texts, with Adam steps."""
         model = self.unpacked(self.packed())
-        table, _ = lay_out(tokens, lengths, most)
+        table = lay_out(lengths, most)
         state, last = np.zeros((table.shape[1], len(self.recur)), "f4"), np.zeros(table.shape[1], np.int64)
         mean = [np.zeros_like(a) for a in model.arrays()]
         square = [np.zeros_like(a) for a in model.arrays()]
         for n, start in enumerate(range(0, len(table), WINDOW), 1):
-            part = table[start : start + WINDOW]
+            places = table[start : start + WINDOW]
+            part = np.where(places < 0, -1, tokens[places])
             grads, state, last, _ = model.gradients(part, state, last)
             scale = 1 / max(1, int((part >= 0).sum()))
             for a, g, m, s in zip(model.arrays(), grads.arrays(), mean, square):

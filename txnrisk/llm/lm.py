@@ -21,7 +21,7 @@ HEAD, PREDICTED = 65_536, 2_046
 HIDDEN, ROUNDS = 16, 4
 #: The network's own training set grows with the corpus: one learner per so many training words, each reading so many a round.
 WORDS_PER_LEARNER, WORDS_PER_ROUND, LEAST_LEARNERS = 20_000_000, 300_000, 4
-PIECE_BYTES = 12_000_000
+PIECE_BYTES = 8_000_000
 #: The token that ends every text, and the network's token for all words that it does not predict one by one.
 END, RARE = 0, 1
 

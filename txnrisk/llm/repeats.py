@@ -83,16 +83,20 @@ def _samples(docs: DataFrame, length: int) -> DataFrame:
             rank, id_ = rank[once], np.asarray(ids)[of[once]]
             follows = np.r_[np.zeros(min(1, len(rank)), bool), rank[1:] == rank[:-1]]
             sure = follows | np.r_[follows[1:], np.zeros(min(1, len(rank)), bool)]
-            yield pa.RecordBatch.from_pydict({"rank": rank.view(np.int64), "salt": np.where(follows, id_ + 1, 0), "id": id_, "sure": sure})
+            # Rows of one text side by side compress best in the shuffle.
+            order = np.argsort(id_, kind="stable")
+            columns = {"rank": rank.view(np.int64), "salt": np.where(follows, id_ + 1, 0), "id": id_, "sure": sure}
+            yield pa.RecordBatch.from_pydict({name: column[order] for name, column in columns.items()})
 
     return docs.mapInArrow(run, "rank long, salt long, id long, sure boolean")
 
 
 def _contexts(marked: DataFrame, length: int) -> DataFrame:
-    """``rank, salt, id, at, size, context`` for each run of strings whose sample repeats elsewhere.
+    """``rank, id, at, size, context`` for each run of strings whose sample repeats elsewhere.
 
     ``context`` holds the bytes of the whole run.  Of equal contexts in a piece, only
-    the lowest id's is sent on; the others are covered by it and have none.
+    the lowest id's is sent on; the others are covered by it, have none,
+    and are spread by their id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,18 +111,18 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
                 rank, of, at, size = rank[live], of[live], at[live], n[live] + length - 1
                 order = np.argsort(ids[of], kind="stable")
                 context: list[bytes | None] = []
-                salt, seen = np.zeros(len(order), np.int64), set()
+                key, seen = rank[order].view(np.int64), set()
                 for k, (i, a, b) in enumerate(zip(of[order].tolist(), at[order].tolist(), (at + size)[order].tolist())):
                     part = texts[i][a:b]
                     if part in seen:
-                        salt[k], part = ids[i] + 1, None
+                        key[k], part = ids[i], None
                     else:
                         seen.add(part)
                     context.append(part)
-                columns = {"rank": rank[order].view(np.int64), "salt": salt, "id": ids[of[order]], "at": at[order], "size": size[order], "context": pa.array(context, pa.binary())}
+                columns = {"rank": key, "id": ids[of[order]], "at": at[order], "size": size[order], "context": pa.array(context, pa.binary())}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return marked.mapInArrow(run, "rank long, salt long, id long, at long, size long, context binary")
+    return marked.mapInArrow(run, "rank long, id long, at long, size long, context binary")
 
 
 def _repeated_parts(contexts: DataFrame, length: int) -> DataFrame:
@@ -164,7 +168,7 @@ def _repeated_parts(contexts: DataFrame, length: int) -> DataFrame:
         if held:
             yield covered(pa.Table.from_batches(held))
 
-    return contexts.repartition("rank", "salt").sortWithinPartitions("rank").mapInArrow(run, "id long, start long, stop long")
+    return contexts.repartition("rank").sortWithinPartitions("rank").mapInArrow(run, "id long, start long, stop long")
 
 
 def _cut(docs: DataFrame) -> DataFrame:
