@@ -8,6 +8,8 @@ from dataclasses import dataclass, fields
 import numpy as np
 
 WINDOW = 32
+#: Training steps for which a pass over few words is stretched.
+LEAST_STEPS = 100
 
 
 def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
@@ -163,8 +165,12 @@ class Gru:
         return grads, state, last, -float(found.sum())
 
     def trained(self, tokens: np.ndarray, lengths: np.ndarray, most: int = 64, rate: float = 0.004) -> Gru:
-        """One pass of truncated backpropagation through time over the texts, with Adam steps."""
+        """One pass of truncated backpropagation through time over the texts, with Adam steps.
+
+        Fewer than ``most`` texts are read side by side where there would be too few steps.
+        """
         model = self.unpacked(self.packed())
+        most = int(np.clip(len(tokens) // (WINDOW * LEAST_STEPS), 4, most))
         table = lay_out(lengths, most)
         state, last = np.zeros((table.shape[1], len(self.recur)), "f4"), np.zeros(table.shape[1], np.int64)
         mean = [np.zeros_like(a) for a in model.arrays()]

@@ -100,7 +100,7 @@ def filter_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that stays for each document among its exact copies."""
     docs = _documents(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")).dropDuplicates(["doc_id"])
     return exact.exact_duplicates(docs).withColumnRenamed("id", "doc_id").join(digests, "doc_id")
 
 
