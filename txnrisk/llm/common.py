@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources import workspace
@@ -30,19 +33,17 @@ def keeper(spark: SparkSession, job: str) -> Callable[[DataFrame, str], DataFram
     return keep
 
 
-def id_text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Cut (id, text) batches into pieces of about ``max_bytes`` of UTF-8 text; a null text is empty.
+def pieces(batch: pa.RecordBatch, text_column: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``max_bytes`` of text, so memory follows the longest text rather than the batch size."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // max_bytes)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        if start < stop:
+            yield batch.slice(start, stop - start)
 
-    One longer text makes a piece of its own, so memory follows the longest
-    text rather than the batch size.
-    """
+
+def id_text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Cut (id, text) batches into pieces of about ``max_bytes`` of UTF-8 text; a null text is empty."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-        start = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > max_bytes:
-                yield batch.column(0)[start:i], texts[start:i]
-                start, held = i, 0
-            held += len(text)
-        if start < len(texts):
-            yield batch.column(0)[start:], texts[start:]
+        for piece in pieces(batch, 1, max_bytes):
+            yield piece.column(0), [t or b"" for t in piece.column(1).cast(pa.binary()).to_pylist()]

@@ -9,12 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import id_text_batches, keeper
+from txnrisk.llm.common import id_text_batches, keeper, pieces
 from txnrisk.llm.wordhash import mixed
 
 #: Prefix length at which positions are first ranked across documents.
 FIRST = 16
 PIECE_BYTES = 1_000_000
+#: Text whose repeated contexts are found before the shuffle.
+CONTEXT_BYTES = 3_000_000
+#: Ways in which the rows of a prefix that is known to repeat are spread.
+SALTS = 4_096
 _BASE = 0xC6BC279692B5CC83
 _VALUES = np.random.default_rng(20_231_117).integers(1, 2**64, 256, np.uint64)
 
@@ -85,7 +89,7 @@ def _samples(docs: DataFrame, length: int) -> DataFrame:
             sure = follows | np.r_[follows[1:], np.zeros(min(1, len(rank)), bool)]
             # Rows of one text side by side compress best in the shuffle.
             order = np.argsort(id_, kind="stable")
-            columns = {"rank": rank.view(np.int64), "salt": np.where(follows, id_ + 1, 0), "id": id_, "sure": sure}
+            columns = {"rank": rank.view(np.int64), "salt": np.where(follows, id_ % SALTS + 1, 0), "id": id_, "sure": sure}
             yield pa.RecordBatch.from_pydict({name: column[order] for name, column in columns.items()})
 
     return docs.mapInArrow(run, "rank long, salt long, id long, sure boolean")
@@ -100,9 +104,8 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 512):
-                rows = whole.slice(begin, 512)
+        for batch in batches:
+            for rows in pieces(batch, 1, CONTEXT_BYTES):
                 ids, texts = np.asarray(rows.column(0)), [t.encode() for t in rows.column(1).to_pylist()]
                 known = rows.column(2)
                 marks = np.asarray(known.flatten()).view(np.uint64) + mixed(np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(np.asarray(known.offsets))))
@@ -175,9 +178,8 @@ def _cut(docs: DataFrame) -> DataFrame:
     """Remove the listed parts of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 512):
-                rows = whole.slice(begin, 512)
+        for batch in batches:
+            for rows in pieces(batch, 1, PIECE_BYTES):
                 out = []
                 for id_, text, parts in zip(*(c.to_pylist() for c in rows.columns)):
                     text, kept, upto, spans = text.encode(), [], 0, 0
