@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from txnrisk.llm.common import id_text_batches
 
 #: UTF-8 text encoded at once. Its new words share one pair index, so larger pieces cost less per word.
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 3_000_000
 #: Words remembered between pieces of a task.
-MEMORY = 300_000
+MEMORY = 200_000
 
 
 def _byte_characters() -> list[str]:

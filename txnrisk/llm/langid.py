@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import id_text_batches, keeper
 
 UNKNOWN = "und"
-LETTERS = regex.compile(r"\p{L}+")
+#: Letters, and the few number signs that are not digits.
+WORDS = re.compile(r"[^\W\d_]+")
 GRAMS = (5, 4, 3, 2, 1)
 PIECE_BYTES = 4_000_000
 #: Tokens whose scores a task remembers at once.
@@ -31,20 +32,27 @@ class LanguageModel:
     words: dict[str, tuple[float, ...]]
     grams: dict[str, tuple[float, ...]]
 
-    def score_token(self, token: str) -> np.ndarray:
-        """Log frequency of a token's words in each language; an unseen word backs off to the longest known n-grams."""
-        total = np.zeros(len(self.languages))
-        for word in LETTERS.findall(token.lower()):
-            if word in self.words:
-                total += self.words[word]
-                continue
-            padded = f" {word} "
-            for n in GRAMS:
-                known = [g for g in (self.grams.get(padded[i : i + n]) for i in range(len(padded) - n + 1)) if g]
-                if known:
-                    total += np.mean(known, axis=0)
-                    break
-        return total
+    def score_word(self, word: str) -> tuple[float, ...]:
+        """Log frequency of a word in each language; an unseen word backs off to the longest known n-grams."""
+        if word in self.words:
+            return self.words[word]
+        padded = f" {word} "
+        for n in GRAMS:
+            known = [g for g in map(self.grams.get, [padded[i : i + n] for i in range(len(padded) - n + 1)]) if g]
+            if known:
+                return tuple([sum(column) / len(known) for column in zip(*known)])
+        return (0.0,) * len(self.languages)
+
+    def score_token(self, token: str) -> tuple[float, ...]:
+        """Sum over the words of a token, which punctuation may join."""
+        words = WORDS.findall(token.lower())
+        if len(words) == 1:
+            return self.score_word(words[0])
+        return tuple(map(sum, zip(*map(self.score_word, words)))) or (0.0,) * len(self.languages)
+
+
+def has_letter(text: str) -> bool:
+    return any(any(map(str.isalpha, found[0])) for found in WORDS.finditer(text))
 
 
 def _table(rows: list, languages: list[str]) -> dict[str, tuple[float, ...]]:
@@ -107,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         scores = np.zeros((MEMORY, max(1, len(model.languages))))
 
         def one(text: str) -> tuple[str, float]:
-            if not model.languages or not LETTERS.search(text):
+            if not model.languages or not has_letter(text):
                 return UNKNOWN, 0.0
             tokens, total = text.split(), 0.0
             for start in range(0, len(tokens), MEMORY):
