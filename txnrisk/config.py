@@ -55,8 +55,6 @@ class RiskConfig:
     # busy customer is spread over many tasks; a chunk must be at least as
     # long as the longest window.
     trailing_chunk_s: int = 3600
-    # Largest number of sub-windows the one-pass scorer accepts per outer window.
-    max_sub_windows: int = 64
     categories: tuple[str, ...] = field(default=MERCHANT_CATEGORIES)
 
     @property
@@ -80,12 +78,6 @@ class RiskConfig:
     def validate(self) -> "RiskConfig":
         if self.stats_window_s <= 0 or self.velocity_window_s <= 0:
             raise ValueError("window sizes must be positive")
-        subs = self.outer_us // self.stats_us + self.outer_us // self.velocity_us
-        if subs > self.max_sub_windows:
-            raise ValueError(
-                f"windows of {self.stats_window_s}s and {self.velocity_window_s}s need {subs} "
-                f"sub-windows per outer window; pick sizes with a smaller common multiple"
-            )
         if self.trailing_chunk_s < max(self.stats_window_s, self.velocity_window_s):
             raise ValueError("trailing_chunk_s must be at least the longest window")
         return self

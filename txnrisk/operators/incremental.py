@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import MICROS_PER_DAY
 from txnrisk.functions import bucket_index, customer_segment, epoch_micros, risk_tier_from_count, utc_date
 from txnrisk.operators.marts import dim_customers, fact_columns, fct_fraud_events, latest_per_key
-from txnrisk.operators.merge import _exists, filter_incremental, upsert_table
-from txnrisk.schemas import FACT_COLUMNS, SILVER_COLUMNS
+from txnrisk.operators.merge import filter_incremental, stored_table, upsert_table
+from txnrisk.schemas import FACT, FACT_COLUMNS, SILVER_COLUMNS
 
 PARTITION = "fact_day"
 
@@ -66,8 +66,7 @@ def load_fact_increment(
     """Run one load at ``now``: new Silver rows, dimension as of ``now``, upsert into the stored fact."""
     cutoff = F.lit(now).cast("timestamp")
     seen = silver.where(F.col("ingested_at") < cutoff)
-    target = spark.read.parquet(fact_path) if _exists(spark, fact_path) else None
-    new = filter_incremental(seen, target)
+    new = filter_incremental(seen, stored_table(spark, fact_path))
     dim = dim_customers(seen, cutoff)
     rows = fct_fraud_events(new, dim, cutoff, tz).withColumn(PARTITION, utc_date("transaction_ts"))
     return upsert_table(spark, fact_path, rows, "transaction_id", "ingested_at", PARTITION).select(*FACT_COLUMNS)
@@ -86,8 +85,4 @@ def run_daily_loads(spark: SparkSession, silver: DataFrame, fact_path: str, tz:
     out = None
     for now in load_days(silver):
         out = load_fact_increment(spark, silver, fact_path, now, tz)
-    return out if out is not None else spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-
-
-def as_timestamp(value: datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
+    return out if out is not None else spark.createDataFrame([], FACT)

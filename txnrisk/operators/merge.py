@@ -9,15 +9,19 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.operators.marts import latest_per_key
 
+#: One row per version of a stored table and partition in it, with the table's columns.
+VERSION = "version long, part string, folder string, columns string"
+
 
 def high_water_mark(df: DataFrame, column: str = "ingested_at") -> DataFrame:
     """One row holding the column's maximum; NULL on an empty table."""
@@ -64,6 +68,43 @@ def sync_schema(target: DataFrame, updates_schema: T.StructType, case_sensitive:
     return target.select(*cols)
 
 
+def _part(column: str | None) -> Column:
+    """Folder name of a row's partition; NULL has one too, and values that share a name share a folder."""
+    if column is None:
+        return F.lit("all")
+    name = F.regexp_replace(F.col(column).cast("string"), "[^0-9A-Za-z-]", "_")
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit("none"))
+
+
+def _latest_parts(spark: SparkSession, path: str) -> list[Row]:
+    """Folder and schema of each partition in the newest version; none where there is no table.
+
+    Only a missing path means that there is no table: errors on reading one are raised.
+    """
+    versions = os.path.join(path, "versions")
+    if not _exists(spark, versions):
+        return []
+    rows = spark.read.schema(VERSION).parquet(versions)
+    return rows.where(F.col("version") == rows.agg(F.max("version")).scalar()).collect()
+
+
+def _read_parts(spark: SparkSession, path: str, parts: list[Row], schema: T.StructType) -> DataFrame:
+    folders = [os.path.join(path, p.folder) for p in parts if p.folder]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table as its last complete upsert left it, or None where there is none."""
+    parts = _latest_parts(spark, path)
+    return _read_parts(spark, path, parts, T.StructType.fromJson(json.loads(parts[0].columns))) if parts else None
+
+
+def _retyped(old: T.StructType, new: T.StructType) -> bool:
+    """Whether a column that both have changes its type."""
+    types = {f.name.lower(): f.dataType for f in old.fields}
+    return any(types.get(f.name.lower(), f.dataType) != f.dataType for f in new.fields)
+
+
 def upsert_table(
     spark: SparkSession,
     path: str,
@@ -72,77 +113,62 @@ def upsert_table(
     order: str = "ingested_at",
     partition_by: str | None = None,
 ) -> DataFrame:
-    """Upsert ``updates`` into the Parquet table at ``path`` and return the stored table.
-
-    The updates are first written to a staging folder of this run, which
-    cuts their lineage to the table (they are often selected by the table's
-    own high-water mark).  Only the partitions that receive a row, or that
-    hold an older version of an updated key, are rewritten: their merged
-    rows are staged too and then swapped in with a dynamic partition
-    overwrite, so a job never overwrites files it is still reading.  When
-    the table does not exist yet it is created.  The table's schema follows
-    the updates (see :func:`sync_schema`).  The staging folder is removed
-    at the end.
+    """Upsert ``updates`` into the table at ``path``, created if missing, and return the stored table.
+
+    A partition that receives a row, or holds an older version of an updated key,
+    is merged into a new folder; the others stay as they are.  One small file then
+    names the folders of the new version, so a load that fails at any moment leaves
+    the table as it was, and no stored row is ever overwritten.  Read the table with
+    :func:`stored_table`.  One load may run at a time.
+
+    The table's columns follow the updates (see :func:`sync_schema`); every
+    partition is rewritten only when a column changes its type.
     """
-    staging = os.path.join(path + "_staging", uuid.uuid4().hex)
-    updates.write.mode("overwrite").parquet(os.path.join(staging, "updates"))
-    upd = spark.read.schema(updates.schema).parquet(os.path.join(staging, "updates")).select(*updates.columns)
+    run = uuid.uuid4().hex
+    staging = os.path.join(path, "staged", run)
     try:
-        if not _exists(spark, path):
-            writer = latest_per_key(upd, key, order).write.mode("overwrite")
-            (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-            return spark.read.parquet(path).select(*updates.columns)
-        target = sync_schema(spark.read.parquet(path), upd.schema)
-        merged_path = os.path.join(staging, "merged")
-        if partition_by is None:
-            merge_upsert(target, upd, key, order).write.mode("overwrite").parquet(merged_path)
-            spark.read.parquet(merged_path).write.mode("overwrite").parquet(path)
-            return spark.read.parquet(path).select(*updates.columns)
-        touched_keys = upd.select(key).distinct()
-        old_parts = target.join(touched_keys, key, "left_semi").select(partition_by)
-        parts = upd.select(partition_by).union(old_parts).distinct()
-        # Partition values only: bounded by the number of partitions, not rows.
-        touched = [r[0] for r in parts.collect()]
-        affected = target.join(F.broadcast(spark.createDataFrame([(v,) for v in touched], parts.schema)), partition_by, "left_semi")
-        merged = merge_upsert(affected.select(*upd.columns), upd, key, order)
-        if not touched:
-            return spark.read.parquet(path).select(*updates.columns)
-        merged.write.mode("overwrite").partitionBy(partition_by).parquet(merged_path)
-        staged = spark.read.parquet(merged_path).select(*updates.columns)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(path)
-        )
-        # A touched partition whose every row moved to another partition gets no
-        # file from the dynamic overwrite; replace it with an empty one.
-        kept = {r[0] for r in staged.select(partition_by).distinct().collect()}
-        for value in touched:
-            if value not in kept:
-                name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-                folder = os.path.join(path, f"{partition_by}={name}")
-                spark.createDataFrame([], staged.drop(partition_by).schema).write.mode("overwrite").parquet(folder)
-        return spark.read.parquet(path).select(*updates.columns)
+        # Stored first, as the updates are often selected by the table's own high-water mark.
+        updates.write.parquet(staging)
+        upd = spark.read.schema(updates.schema).parquet(staging)
+        old = _latest_parts(spark, path)
+        merged, touched = latest_per_key(upd, key, order), set()
+        if old:
+            schema = T.StructType.fromJson(json.loads(old[0].columns))
+            if _retyped(schema, upd.schema):
+                touched = {p.part for p in old}
+            else:
+                stored = _read_parts(spark, path, old, schema)
+                hit = stored.join(upd.select(key).distinct(), key, "left_semi").select(_part(partition_by).alias("part"))
+                # Partition names only: bounded by the number of partitions, not rows.
+                touched = {r.part for r in hit.union(upd.select(_part(partition_by))).distinct().collect()}
+            affected = _read_parts(spark, path, [p for p in old if p.part in touched], schema)
+            merged = merge_upsert(sync_schema(affected, upd.schema), upd, key, order)
+
+        folder = os.path.join("data", run)
+        merged.withColumn("_part", _part(partition_by)).write.partitionBy("_part").parquet(os.path.join(path, folder))
+        written = spark.read.schema("_part string").parquet(os.path.join(path, folder)).distinct().collect()
+        parts = {p.part: p.folder for p in old if p.folder and p.part not in touched}
+        parts |= {r[0]: os.path.join(folder, f"_part={r[0]}") for r in written}
+        version = 1 + max((p.version for p in old), default=0)
+        rows = [(version, part, place, upd.schema.json()) for part, place in (parts or {None: None}).items()]
+        spark.createDataFrame(rows, VERSION).coalesce(1).write.mode("append").parquet(os.path.join(path, "versions"))
+        return stored_table(spark, path)
     finally:
         _remove(spark, staging)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created (through Hadoop's file system, so it works on any store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path, so that any store works."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this module created in the same call."""
+    store, hpath = _file_system(spark, path)
+    store.delete(hpath, True)
 
 
-def stamp(df: DataFrame, name: str, now: Column) -> DataFrame:
-    """Add or replace an audit timestamp column."""
-    return df.withColumn(name, now)
+def _exists(spark: SparkSession, path: str) -> bool:
+    store, hpath = _file_system(spark, path)
+    return store.exists(hpath)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.config import MICROS_PER_MINUTE, RULE_NAMES
+from txnrisk.config import MICROS_PER_HOUR, MICROS_PER_MINUTE, RULE_NAMES
 from txnrisk.functions import bucket_start, epoch_micros, utc_date
 from txnrisk.schemas import MONEY_SUM, TXN_COLUMNS
 
@@ -90,25 +90,19 @@ def audit_order() -> tuple[Column, Column]:
     return (F.desc("transaction_ts"), F.asc("transaction_id"))
 
 
-def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based global rank in ``order`` without moving all rows to one task.
+def rank_newest_first(df: DataFrame, name: str = "rank") -> DataFrame:
+    """Add a 1-based rank in :func:`audit_order` without moving all rows to one task.
 
-    Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row counts of the partitions before them; that offset
-    table has one row per partition, so broadcasting it is safe.
+    Rows are numbered inside their UTC hour and shifted by the number of rows in
+    later hours.  The hour is a property of the row, so a task that runs again
+    gives the same ranks.  The running total has one row per hour.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    return local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_local") + F.col("_offset")).cast("int").alias(name), *df.columns
-    )
+    hour = F.coalesce(F.floor(epoch_micros("transaction_ts") / F.lit(MICROS_PER_HOUR)), F.lit(-(2**62)))
+    rows = df.withColumn("_hour", hour)
+    local = F.row_number().over(Window.partitionBy("_hour").orderBy(*audit_order()))
+    later = F.sum("_n").over(Window.orderBy(F.desc("_hour"))) - F.col("_n")
+    offsets = rows.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n")).select("_hour", later.alias("_later"))
+    return rows.withColumn("_local", local).join(offsets, "_hour").select((F.col("_local") + F.col("_later")).cast("int").alias(name), *df.columns)
 
 
 def audit_trail(fact: DataFrame, customer_id: str | None = None, limit: int | None = None) -> DataFrame:
@@ -120,7 +114,7 @@ def audit_trail(fact: DataFrame, customer_id: str | None = None, limit: int | No
     if limit is not None:
         top = rows.orderBy(*order).limit(limit)
         return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *rows.columns)
-    return rank_rows(rows, order)
+    return rank_newest_first(rows)
 
 
 def approx_distinct_customers_daily(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -237,3 +231,35 @@ def rule_counts_by_window(bronze: DataFrame, window_us: int = 10 * MICROS_PER_MI
         *[F.count_if(F.array_contains(lst, r)).alias(r) for r in RULE_NAMES],
     )
 
+
+
+def merchant_risk_profile(fact: DataFrame, rules: Sequence[str] = RULE_NAMES) -> DataFrame:
+    """Payments, suspicious share and fired rules per merchant and UTC day, beside the share of all its earlier days.
+
+    The window runs over one row per merchant and day.
+    """
+    lst = _rule_list(F.col("fraud_rules_fired"))
+    days = fact.groupBy("merchant_id", utc_date("transaction_ts").alias("txn_date")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.coalesce(F.col("is_suspicious"), F.lit(False))).alias("suspicious"),
+        *[F.count_if(F.array_contains(lst, r)).alias(r) for r in rules],
+    )
+    earlier = Window.partitionBy("merchant_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "merchant_id", "txn_date", "payments", "suspicious",
+        (F.col("suspicious") / F.col("payments")).alias("suspicious_share"),
+        (F.sum("suspicious").over(earlier) / F.sum("payments").over(earlier)).alias("prior_share"),
+        *rules,
+    )
+
+
+def dead_letter_samples(parsed: DataFrame) -> DataFrame:
+    """Every distinct rejected payload with its reason, its count and the count of its reason."""
+    dead = parsed.where(F.col("dl_reason").isNotNull())
+    bodies = dead.groupBy("dl_reason", "raw_body").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("enqueued_at").alias("first_enqueued_at"),
+        F.max("enqueued_at").alias("last_enqueued_at"),
+    )
+    reasons = dead.groupBy("dl_reason").agg(F.count(F.lit(1)).alias("reason_messages"))
+    return bodies.join(reasons, "dl_reason").select("dl_reason", "raw_body", "reason_messages", "messages", "first_enqueued_at", "last_enqueued_at")

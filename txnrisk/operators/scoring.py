@@ -15,11 +15,13 @@ one customer's full history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RULE_NAMES, RiskConfig
-from txnrisk.functions import bucket_start, epoch_micros, is_finite_positive, rules_fired
+from txnrisk.functions import epoch_micros, is_finite_positive, rules_fired
 from txnrisk.schemas import BRONZE_COLUMNS, EVENT_COLUMNS
 
 _US, _OUTER, _SUB_S, _SUB_V = "_us", "_outer", "_sub_stats", "_sub_velocity"
@@ -35,6 +37,15 @@ def valid_payments(txns: DataFrame) -> DataFrame:
     )
 
 
+def sample_deviation(amount: Column, over: Callable[[Column], Column] = lambda c: c) -> Column:
+    """Sample deviation, exactly 0.0 for equal amounts (merged partial sums can leave a rounding error); NULL for one row.
+
+    ``over`` puts each aggregate over a window.
+    """
+    least, most = over(F.min(amount)), over(F.max(amount))
+    return F.when(least < most, over(F.stddev_samp(amount))).when(over(F.count(amount)) > 1, F.lit(0.0))
+
+
 def _with_buckets(df: DataFrame, cfg: RiskConfig) -> DataFrame:
     us = epoch_micros("transaction_ts")
     pos = F.pmod(us, F.lit(cfg.outer_us))
@@ -64,7 +75,7 @@ def outer_window_stats(bucketed: DataFrame, cfg: RiskConfig) -> DataFrame:
         inside = F.col(_SUB_S) == i
         aggs += [
             F.avg(F.when(inside, amount)).alias(f"_avg{i}"),
-            F.stddev_samp(F.when(inside, amount)).alias(f"_std{i}"),
+            sample_deviation(F.when(inside, amount)).alias(f"_std{i}"),
             F.count_if(inside).alias(f"_n{i}"),
         ]
     aggs += [F.count_if(F.col(_SUB_V) == j).alias(f"_cnt{j}") for j in range(n_vel)]
@@ -97,12 +108,6 @@ def z_score(amount: Column, mean: Column, std: Column) -> Column:
     return F.when(std > 0, (amount - mean) / std).otherwise(F.lit(0.0))
 
 
-def rule_z_score(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``z_score`` and the strict, one-sided ``z_score_flag``."""
-    z = z_score(F.col("amount"), F.col("avg_amount"), F.col("std_amount"))
-    return df.withColumn("z_score", z).withColumn("z_score_flag", F.col("z_score") > cfg.z_threshold)
-
-
 def high_risk_flag(cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     """Risky country (exact, untrimmed) and card not present; three-valued."""
     return F.col("merchant_country").isin(*cfg.high_risk_countries) & ~F.col("card_present")
@@ -179,7 +184,7 @@ def window_amount_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> D
         valid.groupBy("customer_id", start_us.alias("_start"))
         .agg(
             F.avg("amount").alias("avg_amount"),
-            F.stddev_samp("amount").alias("std_amount"),
+            sample_deviation(F.col("amount")).alias("std_amount"),
             F.count(F.lit(1)).alias("txn_count"),
         )
         .select(
@@ -193,30 +198,11 @@ def window_amount_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> D
     )
 
 
-def window_velocity_count(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Payments per customer and tumbling velocity window, with the over-limit verdict."""
-    start = bucket_start(epoch_micros("transaction_ts"), cfg.velocity_us)
-    return (
-        valid.groupBy("customer_id", start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("txn_count"))
-        .select(
-            "customer_id",
-            "window_start",
-            (F.col("window_start") + F.expr(f"INTERVAL {cfg.velocity_window_s} SECONDS")).alias("window_end"),
-            "txn_count",
-            (F.col("txn_count") > cfg.velocity_max).alias("over_limit"),
-        )
-    )
-
-
-def with_trailing_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add trailing-window statistics: rows of the customer in ``(ts - size, ts]``.
+def _in_chunks(valid: DataFrame, cfg: RiskConfig) -> DataFrame:
+    """Rows with their time ``_us`` and ``_chunk``; those a later chunk's windows reach are copied to it as ``_is_context``.
 
-    Rolling frames are computed per customer and time chunk (one hour by
-    default) rather than per customer, so one busy customer is spread over
-    many tasks.  A row in the last ``size`` of its chunk is also copied into
-    the next chunk as context, which gives every row its whole frame; the
-    copies are dropped after the window functions run.
+    A chunk (one hour by default) is the most that one window function sorts, so
+    one busy customer is spread over many tasks.
     """
     cfg.validate()
     chunk_us = cfg.trailing_chunk_s * 1_000_000
@@ -225,20 +211,45 @@ def with_trailing_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> D
     pos = F.pmod(us, F.lit(chunk_us))
     chunk = ((us - pos) / F.lit(chunk_us)).cast("long")
     chunks = F.when(pos >= chunk_us - reach, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
-    spread = valid.select("*", us.alias(_US), F.posexplode(chunks).alias("_is_context", "_chunk"))
+    return valid.select("*", us.alias(_US), F.posexplode(chunks).alias("_is_context", "_chunk"))
+
+
+def with_trailing_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add trailing-window statistics: rows of the customer in ``(ts - size, ts]``."""
     order = Window.partitionBy("customer_id", "_chunk").orderBy(_US)
     stats_w = order.rangeBetween(-(cfg.stats_us - 1), 0)
     vel_w = order.rangeBetween(-(cfg.velocity_us - 1), 0)
-    return spread.select(
+    return _in_chunks(valid, cfg).select(
         *valid.columns,
         "_is_context",
         F.avg("amount").over(stats_w).alias("avg_amount"),
-        F.stddev_samp("amount").over(stats_w).alias("std_amount"),
+        sample_deviation(F.col("amount"), lambda c: c.over(stats_w)).alias("std_amount"),
         F.count(F.lit(1)).over(stats_w).alias("txn_count_window"),
         F.count(F.lit(1)).over(vel_w).alias("velocity_count"),
     ).where(F.col("_is_context") == 0).drop("_is_context")
 
 
+def velocity_bursts(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trailing velocity windows over the limit, one per customer and payment time, with their first and last payment."""
+    window = Window.partitionBy("customer_id", "_chunk").orderBy(_US).rangeBetween(-(cfg.velocity_us - 1), 0)
+    payment = F.struct("transaction_ts", "transaction_id")
+    ends = _in_chunks(valid.select("customer_id", "transaction_id", "transaction_ts"), cfg).select(
+        "customer_id",
+        "_is_context",
+        F.col("transaction_ts").alias("window_end"),
+        F.count(F.lit(1)).over(window).alias("payments"),
+        F.size(F.collect_set("transaction_id").over(window)).cast("long").alias("transactions"),
+        F.min(payment).over(window).alias("_first"),
+        F.max(payment).over(window).alias("_last"),
+    )
+    bursts = ends.where((F.col("_is_context") == 0) & (F.col("payments") > cfg.velocity_max)).dropDuplicates(["customer_id", "window_end"])
+    return bursts.select(
+        "customer_id", "window_end", "payments", "transactions",
+        F.col("_first.transaction_id").alias("first_transaction_id"), F.col("_first.transaction_ts").alias("first_ts"),
+        F.col("_last.transaction_id").alias("last_transaction_id"),
+    )
+
+
 def score_trailing(txns: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Score with rolling windows ending at each payment, so edge-straddling bursts count."""
     return apply_rules(with_trailing_stats(valid_payments(txns), cfg), cfg)

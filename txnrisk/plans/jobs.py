@@ -256,7 +256,7 @@ def merge_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_fact_schema(spark: SparkSession, target: DataFrame, updates: DataFrame) -> DataFrame:
     """Bring a stored fact into the updates' schema, then upsert the updates on ``transaction_id``."""
     path = os.path.join(workspace.run_dir(spark, "fact_schema_sync"), "fct_fraud_events")
-    target.write.mode("overwrite").parquet(path)
+    merge.upsert_table(spark, path, target)
     return merge.upsert_table(spark, path, updates)
 
 
@@ -419,6 +419,16 @@ def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFram
     return reports.duplicate_transactions(tables.read_txn_events(spark, data_dir))
 
 
+def merchant_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merchants' traffic turns risky: suspicious share per day against their earlier days."""
+    return reports.merchant_risk_profile(fact_table(spark, data_dir))
+
+
+def customer_velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of payments by one customer within two minutes, for case review."""
+    return scoring.velocity_bursts(scoring.valid_payments(tables.read_txn_events(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- message log (batch)
 
 
@@ -431,6 +441,11 @@ def dead_letter_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dead_letter_reasons_daily(parsed_messages(spark, data_dir))
 
 
+def dead_letter_samples_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payloads behind each rejection reason, so that a producer team can fix its encoder."""
+    return reports.dead_letter_samples(parsed_messages(spark, data_dir))
+
+
 def ingest_metrics_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ingest_metrics_by_minute(parsed_messages(spark, data_dir))
 

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from txnrisk.schemas import BRONZE, BRONZE_COLUMNS, DEAD_LETTER
 
+#: The category as a column of the Bronze files, besides their folder.
+CATEGORY = "category_as_sent"
+
 
 def write_batch(df: DataFrame, root: str, batch_id, partition_by: str | None = None, fmt: str = "parquet") -> str:
     """Overwrite ``<root>/batch_id=<batch_id>`` with ``df``; return that folder."""
@@ -28,8 +31,11 @@ def write_batch(df: DataFrame, root: str, batch_id, partition_by: str | None = N
 
 
 def write_bronze(scored: DataFrame, root: str, batch_id) -> str:
-    """Write one Bronze batch partitioned by ``merchant_category``."""
-    return write_batch(scored.select(*BRONZE_COLUMNS), root, batch_id, "merchant_category")
+    """Write one Bronze batch partitioned by ``merchant_category``.
+
+    Empty and NULL categories share a folder, so the files hold the category too.
+    """
+    return write_batch(scored.select(*BRONZE_COLUMNS, F.col("merchant_category").alias(CATEGORY)), root, batch_id, "merchant_category")
 
 
 def _with_partitions(schema: T.StructType, *names: str) -> T.StructType:
@@ -38,13 +44,22 @@ def _with_partitions(schema: T.StructType, *names: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def _bronze_files(spark: SparkSession, path: str, *partitions: str) -> DataFrame:
+    schema = _with_partitions(T.StructType([*BRONZE.fields, T.StructField(CATEGORY, T.StringType())]), *partitions)
+    return spark.read.schema(schema).option("basePath", path).parquet(path).withColumn("merchant_category", F.col(CATEGORY))
+
+
+def read_bronze_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze with the ``batch_id`` that wrote each row."""
+    return _bronze_files(spark, root, "batch_id", "merchant_category")
+
+
 def read_bronze(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
     """Read Bronze (all batches, or those up to ``upto_batch``) in contract column order.
 
     ``batch_id`` is a partition column, so a filter on it prunes folders.
     """
-    schema = _with_partitions(BRONZE, "batch_id", "merchant_category")
-    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    df = read_bronze_batches(spark, root)
     if upto_batch is not None:
         df = df.where(F.col("batch_id").cast("long") <= upto_batch)
     return df.select(*BRONZE_COLUMNS)
@@ -52,9 +67,7 @@ def read_bronze(spark: SparkSession, root: str, upto_batch: int | None = None) -
 
 def read_bronze_batch(spark: SparkSession, root: str, batch_id) -> DataFrame:
     """Read one Bronze batch folder (empty when the batch wrote no rows)."""
-    schema = _with_partitions(BRONZE, "merchant_category")
-    path = os.path.join(root, f"batch_id={batch_id}")
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*BRONZE_COLUMNS)
+    return _bronze_files(spark, os.path.join(root, f"batch_id={batch_id}"), "merchant_category").select(*BRONZE_COLUMNS)
 
 
 def write_dead_letters(dead: DataFrame, root: str, batch_id) -> str:
@@ -97,7 +110,7 @@ def publish_messages(messages: DataFrame, path: str, fmt: str = "json", options:
     Spark's writer with ``key`` and ``value`` columns.
     """
     if fmt == "json":
-        messages.repartition("partition").write.mode("overwrite").partitionBy("partition").json(path)
+        messages.write.mode("overwrite").partitionBy("partition").json(path)
         return
     writer = messages.select("key", "value", "partition").write.format(fmt)
     for k, v in (options or {}).items():
