@@ -55,9 +55,9 @@ def between(column: str, low, high) -> Check:
     return Check("between", column, c.isNotNull() & ~c.between(low, high), c.isNotNull())
 
 
-def in_set(column: str, values: Sequence[str]) -> Check:
+def in_set(column: str, values: Sequence[str], kind: str = "in_set") -> Check:
     c = F.col(column)
-    return Check("in_set", column, c.isNotNull() & ~c.isin(*values), c.isNotNull())
+    return Check(kind, column, c.isNotNull() & ~c.isin(*values), c.isNotNull())
 
 
 def length(column: str, n: int = 2) -> Check:
@@ -268,7 +268,7 @@ def model_tests() -> dict[str, list[Check]]:
             expression("amount_usd", F.col("amount_usd") > 0),
             expression("merchant_country_code", F.length("merchant_country_code") == 2),
             expression("fraud_score", score_ok),
-            in_set("merchant_category", MERCHANT_CATEGORIES),
+            in_set("merchant_category", MERCHANT_CATEGORIES, "accepted"),
         ],
         "fact": [
             not_null("transaction_id"),
@@ -287,8 +287,8 @@ def model_tests() -> dict[str, list[Check]]:
             not_null("customer_segment"),
             not_null("is_current"),
             unique("customer_sk"),
-            in_set("risk_tier", RISK_TIERS),
-            in_set("customer_segment", SEGMENTS),
+            in_set("risk_tier", RISK_TIERS, "accepted"),
+            in_set("customer_segment", SEGMENTS, "accepted"),
         ],
     }
 

@@ -198,6 +198,19 @@ def window_amount_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> D
     )
 
 
+def window_velocity_counts(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Payments per customer and tumbling velocity window, and whether they exceed the limit."""
+    start_us = epoch_micros("transaction_ts") - F.pmod(epoch_micros("transaction_ts"), F.lit(cfg.velocity_us))
+    counts = valid.groupBy("customer_id", start_us.alias("_start")).agg(F.count(F.lit(1)).alias("txn_count"))
+    return counts.select(
+        "customer_id",
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(cfg.velocity_us)).alias("window_end"),
+        "txn_count",
+        (F.col("txn_count") > cfg.velocity_max).alias("over_limit"),
+    )
+
+
 def _in_chunks(valid: DataFrame, cfg: RiskConfig) -> DataFrame:
     """Rows with their time ``_us`` and ``_chunk``; those a later chunk's windows reach are copied to it as ``_is_context``.
 

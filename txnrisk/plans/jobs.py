@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, MICROS_PER_MINUTE, RiskConfig
 from txnrisk.operators import history, incremental, marts, merge, quality, reports, scoring, staging, validate
-from txnrisk.schemas import BRONZE_COLUMNS, FACT, FACT_COLUMNS, HISTORY_COLUMNS, TXN
+from txnrisk.schemas import DIM_CUSTOMERS, FACT, FACT_COLUMNS, HISTORY_COLUMNS, SILVER, TXN
 from txnrisk.sources import messages, sinks, tables, workspace
 
 # Audit time of a mart refresh, and the clock of the freshness checks.
@@ -106,16 +106,17 @@ def refresh_marts(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NO
 
     Bronze is written once and Silver is a view over the stored Bronze, so
     the dimension and the fact read the scored rows instead of rescoring.
+    A model that does not match its declared contract is refused before it is written.
     The fact is written partitioned by UTC day of the payment.
     """
     base = workspace.run_dir(spark, "marts")
     bronze_root = os.path.join(base, "bronze")
     sinks.write_bronze(scored(spark, data_dir), bronze_root, 0)
     bronze = sinks.read_bronze(spark, bronze_root)
-    stg = staging.materialize_view(staging.stage_transactions(bronze, now), "stg_transactions")
-    dim = sinks.materialize_table(marts.dim_customers(stg, now), os.path.join(base, "dim_customers"))
+    stg = staging.materialize_view(quality.enforce_contract(staging.stage_transactions(bronze, now), SILVER), "stg_transactions")
+    dim = sinks.materialize_table(quality.enforce_contract(marts.dim_customers(stg, now), DIM_CUSTOMERS), os.path.join(base, "dim_customers"))
     fact_path = os.path.join(base, "fct_fraud_events")
-    fact = marts.fct_fraud_events(stg, dim, now).withColumn(incremental.PARTITION, F.to_date("transaction_date"))
+    fact = quality.enforce_contract(marts.fct_fraud_events(stg, dim, now), FACT).withColumn(incremental.PARTITION, F.to_date("transaction_date"))
     fact.write.mode("overwrite").partitionBy(incremental.PARTITION).parquet(fact_path)
     stored = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
     return {"base": base, "bronze": bronze, "silver": stg, "dimension": dim, "fact": stored}
@@ -182,17 +183,19 @@ def scan_sql_query(
     query: str = LATEST_BRONZE_QUERY,
     url: str | None = None,
     properties: dict[str, str] | None = None,
+    ranges: dict | None = None,
 ) -> DataFrame:
     """The Bronze suite on a query result read from the SQL warehouse.
 
     With ``url`` the query runs in an external warehouse over JDBC and must
-    return Bronze columns.  Without it, scored Bronze is the session view
+    return Bronze columns; ``ranges`` names the column and bounds by which it is
+    read in parallel (see :func:`tables.read_sql_query`).  Without it, scored Bronze is the session view
     ``bronze_transactions`` and Spark SQL answers the query, so the suite
     sees exactly the rows a warehouse holding Bronze would return.
     """
     if url is None:
         scored(spark, data_dir).createOrReplaceTempView("bronze_transactions")
-    return quality.run_bronze_suite(tables.read_sql_query(spark, query, url, properties))
+    return quality.run_bronze_suite(tables.read_sql_query(spark, query, url, properties, **(ranges or {})))
 
 
 def store_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,15 +215,18 @@ def validate_event_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_schema_contract(spark: SparkSession, actual: DataFrame, expected=TXN) -> DataFrame:
-    """Mismatches of ``actual`` against a contract; the write is refused when any exist."""
-    return quality.check_schema_contract(spark, actual, expected)
+    """Land ``actual`` only if it keeps its contract, and list every mismatch."""
+    mismatches = quality.check_schema_contract(spark, actual, expected)
+    if mismatches.isEmpty():
+        actual.write.parquet(os.path.join(workspace.run_dir(spark, "landed"), "table"))
+    return mismatches
 
 
 def gated_incremental_loads(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Gate each 30-minute load of Bronze, and load the admitted ones into the fact.
 
     Returns one verdict row per load; the fact built from the admitted
-    loads only is written beside them.
+    loads is upserted beside them.
     """
     bronze = scored(spark, data_dir)
     slot = f"{GATE_SLOT_MINUTES} minutes"
@@ -231,7 +237,7 @@ def gated_incremental_loads(spark: SparkSession, data_dir: str, now: datetime =
     stored = spark.read.parquet(verdict_path)
     admitted = quality.admitted_rows(bronze, stored, slot)
     fact = incremental.fact_from_loads(staging.stage_transactions(admitted, now), GATE_SLOT_MINUTES * MICROS_PER_MINUTE)
-    fact.write.mode("overwrite").parquet(os.path.join(base, "fct_fraud_events"))
+    merge.upsert_table(spark, os.path.join(base, "fct_fraud_events"), fact)
     return stored
 
 
