@@ -462,8 +462,9 @@ def batch_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     Redelivered transaction ids keep their first message in log order;
     scoring then runs over every kept row, with nothing dropped as late.
     """
-    parsed = parsed_messages(spark, data_dir)
     base = workspace.run_dir(spark, "batch_ingest")
+    # Stored, as decoding costs more than reading the result twice.
+    parsed = sinks.materialize_table(parsed_messages(spark, data_dir), os.path.join(base, "parsed"))
     sinks.write_dead_letters(messages.dead_letters(parsed), os.path.join(base, "dead_letters"), 0)
     kept = messages.first_per_transaction(messages.accepted(parsed)).withColumn("ingested_at", F.current_timestamp())
     bronze_root = os.path.join(base, "bronze")
