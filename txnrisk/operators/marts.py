@@ -60,13 +60,6 @@ def customer_lifetime(silver: DataFrame) -> DataFrame:
     )
 
 
-def customer_risk_tier(silver: DataFrame, high_at: int = 3, medium_at: int = 1) -> DataFrame:
-    """Risk tier per customer from its suspicious payments, repeats counted."""
-    return silver.groupBy("customer_id").agg(F.count_if(F.col("is_suspicious")).alias("n")).select(
-        "customer_id", risk_tier_from_count("n", high_at, medium_at).alias("risk_tier")
-    )
-
-
 def dim_customers(silver: DataFrame, now: datetime | Column | None = None) -> DataFrame:
     """Rebuild the customer dimension: one current row per customer."""
     life = customer_lifetime(silver)

@@ -75,17 +75,6 @@ def write_dead_letters(dead: DataFrame, root: str, batch_id) -> str:
     return write_batch(dead.select(*[f.name for f in DEAD_LETTER.fields]), root, batch_id, fmt="json")
 
 
-def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    schema = _with_partitions(DEAD_LETTER, "batch_id")
-    return (
-        spark.read.schema(schema)
-        .option("basePath", root)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .json(root)
-        .select(*[f.name for f in DEAD_LETTER.fields])
-    )
-
-
 def materialize_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table with a full rebuild and return it as stored."""
     writer = df.write.mode("overwrite")
