@@ -63,6 +63,19 @@ def test_repeats_match_a_scan_of_all_strings(documents, seed):
     assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == _without_repeats(texts, 50)
 
 
+def test_repeats_inside_a_text_and_repeated_rows_stay_in_the_lowest_id(documents):
+    line = "this line of more than fifty bytes stands more than once in several of the texts"
+    edge = line[20:50]
+    texts = {
+        0: f"{line}\n1 {line}\n2", 1: f"{line[:45]} {edge} other words that follow it here", 2: f"3 {line}\n4 {line}\n5 {line}",
+        3: "a text that is there in two rows with one id, and that no other row holds", 4: "short", 5: "short", 6: "ab" * 90, 7: "ab" * 60,
+    }
+    rows = [*texts.items(), (3, texts[3]), (5, texts[5])]
+    found = repeats.remove_repeats(documents(rows).coalesce(1), 50).collect()
+    expected = _without_repeats(texts, 50)
+    assert sorted((r.id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted((i, *expected[i]) for i, _ in rows)
+
+
 def test_ranks_are_equal_exactly_where_prefixes_are():
     text = np.random.default_rng(5).integers(97, 99, 2_000, np.uint8)
     for length in (1, 2, 7, 16, 50):

@@ -99,8 +99,8 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
     """``rank, id, at, size, context`` for each run of strings whose sample repeats elsewhere.
 
     ``context`` holds the bytes of the whole run.  Of equal contexts in a piece, only
-    the lowest id's is sent on; the others are covered by it, have none,
-    and are spread by their id.
+    those of the lowest id are sent on, each time that it holds them; the others are
+    covered by it, have none, and are spread by their id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +114,11 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
                 rank, of, at, size = rank[live], of[live], at[live], n[live] + length - 1
                 order = np.argsort(ids[of], kind="stable")
                 context: list[bytes | None] = []
-                key, seen = rank[order].view(np.int64), set()
-                for k, (i, a, b) in enumerate(zip(of[order].tolist(), at[order].tolist(), (at + size)[order].tolist())):
+                key, owners = rank[order].view(np.int64), dict[bytes, int]()
+                for k, (i, id_, a, b) in enumerate(zip(*(c[order].tolist() for c in (of, ids[of], at, at + size)))):
                     part = texts[i][a:b]
-                    if part in seen:
-                        key[k], part = ids[i], None
-                    else:
-                        seen.add(part)
+                    if owners.setdefault(part, id_) < id_:
+                        key[k], part = id_, None
                     context.append(part)
                 columns = {"rank": key, "id": ids[of[order]], "at": at[order], "size": size[order], "context": pa.array(context, pa.binary())}
                 yield pa.RecordBatch.from_pydict(columns)
@@ -229,5 +227,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     gone = F.when(F.col("n_bytes") >= length, F.col("n_bytes")).otherwise(0).cast("long")
     whole = copies.where(F.col("n_bytes") >= length).select("id", "n_bytes", gone.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
-    short = rows.join(copies.where(F.col("n_bytes") < length), "id").select("id", "n_bytes", gone.alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
+    short = rows.join(copies.where(F.col("n_bytes") < length).dropDuplicates(["id"]), "id").select("id", "n_bytes", gone.alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
     return cut.unionByName(whole).unionByName(short)
