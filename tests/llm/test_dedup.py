@@ -76,6 +76,23 @@ def test_repeats_inside_a_text_and_repeated_rows_stay_in_the_lowest_id(documents
     assert sorted((r.id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted((i, *expected[i]) for i, _ in rows)
 
 
+def test_what_surrounds_a_common_passage_is_spread(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_RUNS", 20)
+    groups = []
+    compare = repeats._repeated_parts
+
+    def noted(contexts, length):
+        groups.extend(r["count"] for r in contexts.where("context IS NOT NULL").groupBy("rank").count().collect())
+        return compare(contexts, length)
+
+    monkeypatch.setattr(repeats, "_repeated_parts", noted)
+    passage = "a passage of more than fifty bytes that all of these texts share with each other"
+    texts = {i: f"{i * 7919} {i % 9} {passage} {i % 7} {i * 104729} {passage if i % 10 == 0 else ''}" for i in range(300)}
+    found = repeats.remove_repeats(documents(list(texts.items())), 50).collect()
+    assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == _without_repeats(texts, 50)
+    assert max(groups) <= 20
+
+
 def test_ranks_are_equal_exactly_where_prefixes_are():
     text = np.random.default_rng(5).integers(97, 99, 2_000, np.uint8)
     for length in (1, 2, 7, 16, 50):

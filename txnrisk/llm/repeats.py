@@ -19,6 +19,8 @@ PIECE_BYTES = 1_000_000
 CONTEXT_BYTES = 3_000_000
 #: Ways in which the rows of a prefix that is known to repeat are spread.
 SALTS = 4_096
+#: Runs of strings that one task compares by their sample; beyond that, each string is compared by itself.
+MOST_RUNS = 5_000
 _BASE = 0xC6BC279692B5CC83
 _VALUES = np.random.default_rng(20_231_117).integers(1, 2**64, 256, np.uint64)
 
@@ -71,11 +73,31 @@ def _runs(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return sample[first], of[first], at[first], np.diff(np.r_[first, len(of)])
 
 
+def _held_lower(rank: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether a lower owner has the same rank."""
+    order = np.lexsort((owner, rank))
+    sorted_rank, sorted_owner = rank[order], owner[order]
+    first = np.flatnonzero(np.r_[len(order) > 0, sorted_rank[1:] != sorted_rank[:-1]])
+    found = np.zeros(len(order), bool)
+    found[order] = sorted_owner > np.repeat(sorted_owner[first], np.diff(np.r_[first, len(order)]))
+    return found
+
+
+def _string_ranks(contexts: list[bytes], size: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rank, context and place in it of each string of the contexts."""
+    n = size - length + 1
+    of = np.repeat(np.arange(len(n)), n)
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    text = np.frombuffer(b"".join(contexts), np.uint8)
+    return mixed(ranks(text, length))[np.repeat(np.cumsum(size) - size, n) + place], of, place
+
+
 def _samples(docs: DataFrame, length: int) -> DataFrame:
-    """``rank, salt, id, sure`` for each sampled prefix of each text, once per text.
+    """``rank, salt, id, sure, runs`` for each sampled prefix of each text, once per text.
 
     A prefix found in several texts of a piece is sure to repeat; only one of its
-    rows meets other pieces, and the rest are spread by their id.
+    rows meets other pieces, and the rest are spread by their id.  That one has the
+    number of runs in the piece.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,25 +106,40 @@ def _samples(docs: DataFrame, length: int) -> DataFrame:
             order = np.lexsort((of, rank))
             rank, of = rank[order], of[order]
             once = np.flatnonzero(np.r_[len(rank) > 0, (rank[1:] != rank[:-1]) | (of[1:] != of[:-1])])
+            total = np.diff(np.r_[np.flatnonzero(np.r_[len(rank) > 0, rank[1:] != rank[:-1]]), len(rank)])
             rank, id_ = rank[once], np.asarray(ids)[of[once]]
             follows = np.r_[np.zeros(min(1, len(rank)), bool), rank[1:] == rank[:-1]]
             sure = follows | np.r_[follows[1:], np.zeros(min(1, len(rank)), bool)]
+            runs = np.zeros(len(rank), np.int32)
+            runs[~follows] = total
             # Rows of one text side by side compress best in the shuffle.
             order = np.argsort(id_, kind="stable")
-            columns = {"rank": rank.view(np.int64), "salt": np.where(follows, id_ % SALTS + 1, 0), "id": id_, "sure": sure}
+            columns = {"rank": rank.view(np.int64), "salt": np.where(follows, id_ % SALTS + 1, 0), "id": id_, "sure": sure, "runs": runs}
             yield pa.RecordBatch.from_pydict({name: column[order] for name, column in columns.items()})
 
-    return docs.mapInArrow(run, "rank long, salt long, id long, sure boolean")
+    return docs.mapInArrow(run, "rank long, salt long, id long, sure boolean, runs int")
 
 
-def _contexts(marked: DataFrame, length: int) -> DataFrame:
+def _contexts(marked: DataFrame, length: int, common: np.ndarray) -> DataFrame:
     """``rank, id, at, size, context`` for each run of strings whose sample repeats elsewhere.
 
     ``context`` holds the bytes of the whole run.  Of equal contexts in a piece, only
     those of the lowest id are sent on, each time that it holds them; the others are
     covered by it, have none, and are spread by their id.
+
+    A run with a ``common`` sample is sent as single strings under their own ranks, so
+    what surrounds a passage that many texts share is spread over all tasks.  Of equal
+    strings, too, only the lowest id's are sent on.
     """
 
+    def single(ids: np.ndarray, at: np.ndarray, size: np.ndarray, context: list[bytes]) -> pa.RecordBatch:
+        rank, of, place = _string_ranks(context, size, length)
+        covered = _held_lower(rank, ids[of])
+        strings = [None if c else context[i][p : p + length] for c, i, p in zip(covered.tolist(), of.tolist(), place.tolist())]
+        key = np.where(covered, ids[of], rank.view(np.int64))
+        columns = {"rank": key, "id": ids[of], "at": at[of] + place, "size": np.full(len(of), length), "context": pa.array(strings, pa.binary())}
+        return pa.RecordBatch.from_pydict(columns)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pieces(batch, 1, CONTEXT_BYTES):
@@ -120,8 +157,12 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
                     if owners.setdefault(part, id_) < id_:
                         key[k], part = id_, None
                     context.append(part)
-                columns = {"rank": key, "id": ids[of[order]], "at": at[order], "size": size[order], "context": pa.array(context, pa.binary())}
-                yield pa.RecordBatch.from_pydict(columns)
+                ids, at, size = ids[of[order]], at[order], size[order]
+                split = np.isin(rank[order], common) & np.array([c is not None for c in context], bool)
+                columns = {"rank": key, "id": ids, "at": at, "size": size, "context": pa.array(context, pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns).filter(pa.array(~split))
+                if split.any():
+                    yield single(ids[split], at[split], size[split], [context[k] for k in np.flatnonzero(split)])
 
     return marked.mapInArrow(run, "rank long, id long, at long, size long, context binary")
 
@@ -136,18 +177,8 @@ def _repeated_parts(contexts: DataFrame, length: int) -> DataFrame:
         out = [(ids[~sent], at[~sent], (at + size)[~sent])]
         if sent.any():
             ids, at, size = ids[sent], at[sent], size[sent]
-            text = np.frombuffer(b"".join(context.drop_null().to_pylist()), np.uint8)
-            n = size - length + 1
-            of = np.repeat(np.arange(len(ids)), n)
-            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            rank, owner = mixed(ranks(text, length))[np.repeat(np.cumsum(size) - size, n) + place], ids[of]
-            order = np.lexsort((owner, rank))
-            sorted_rank, sorted_owner = rank[order], owner[order]
-            first = np.flatnonzero(np.r_[True, sorted_rank[1:] != sorted_rank[:-1]])
-            lowest = np.repeat(sorted_owner[first], np.diff(np.r_[first, len(order)]))
-            repeats = np.zeros(len(order), bool)
-            repeats[order] = sorted_owner > lowest
-            found = np.flatnonzero(repeats)
+            rank, of, place = _string_ranks(context.drop_null().to_pylist(), size, length)
+            found = np.flatnonzero(_held_lower(rank, ids[of]))
             if len(found):
                 new = np.r_[True, (np.diff(found) != 1) | (of[found[1:]] != of[found[:-1]])]
                 begin, end = found[new], found[np.r_[new[1:], True]]
@@ -216,12 +247,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     copies = keep(digests.join(firsts, "digest").where("id > first").select("id", F.col("n_bytes").cast("long").alias("n_bytes")), "copies")
 
     texts = rows.join(copies.select("id"), "id", "left_anti")
-    same = F.count("*").over(Window.partitionBy("rank", "salt"))
-    marks = _samples(texts, length).withColumn("same", same).where("sure OR same > 1").select("id", "rank")
-    marks = keep(marks.groupBy("id").agg(F.collect_list("rank").alias("ranks")), "marks")
+    alike = Window.partitionBy("rank", "salt")
+    marks = _samples(texts, length).select("id", "rank", "sure", F.count("*").over(alike).alias("same"), F.sum("runs").over(alike).alias("runs")).where("sure OR same > 1")
+    common = F.collect_set(F.when(F.col("runs") > MOST_RUNS, F.col("rank"))).alias("common")
+    marks = keep(marks.groupBy("id").agg(F.collect_list("rank").alias("ranks"), common), "marks")
+    # At most one rank per MOST_RUNS runs of the whole table.
+    common = marks.select(F.explode("common").alias("rank")).distinct().toPandas()["rank"].to_numpy(np.int64).view(np.uint64)
 
     texts = texts.repartition("id")
-    contexts = _contexts(texts.join(marks, "id").select("id", "text", "ranks"), length)
+    contexts = _contexts(texts.join(marks, "id").select("id", "text", "ranks"), length, common)
     parts = _repeated_parts(contexts, length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     cut = _cut(texts.join(parts, "id", "left").select("id", "text", "parts"))
 
