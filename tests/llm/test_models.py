@@ -88,6 +88,27 @@ def test_network_beats_word_counts_on_held_out_texts(documents):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def _lessons(spark, monkeypatch, texts, n_words):
+    """What each learner read in each round, as (round, learner, tokens)."""
+    tables, keeper = {}, lm.keeper
+
+    def noting(spark, job):
+        keep = keeper(spark, job)
+        return lambda df, name: tables.setdefault(name, keep(df, name))
+
+    monkeypatch.setattr(lm, "keeper", noting)
+    nothing = np.array([], np.int64)
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    lm.train_network(docs, lm.Vocabulary(nothing.view(np.uint64), nothing, nothing), n_words, len(texts), "id", "text")
+    return [(k, r.learner, r.weight) for k in range(lm.ROUNDS) for r in tables[f"round-{k}"].collect()]
+
+
+def test_copies_of_a_text_are_spread_over_learners_and_rounds(spark, monkeypatch):
+    lessons = _lessons(spark, monkeypatch, ["one text that is there many times"] * 800, 5_600)
+    assert len(lessons) == lm.ROUNDS * lm.LEAST_LEARNERS
+    assert max(weight for *_, weight in lessons) < 0.15 * 8 * 800
+
+
 def test_state_is_carried_over_windows_and_reset_between_texts():
     rng = np.random.default_rng(3)
     model = gru.Gru.start(np.ones(20), 8)

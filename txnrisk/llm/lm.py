@@ -75,7 +75,7 @@ def _averaged(learners: DataFrame) -> np.ndarray:
     return np.frombuffer(add(learners.toPandas()).packed[0], "f4")
 
 
-def train_network(docs: DataFrame, vocabulary: Vocabulary, n_words: int, n_docs: int, text_col: str) -> Gru:
+def train_network(docs: DataFrame, vocabulary: Vocabulary, n_words: int, n_docs: int, id_col: str, text_col: str) -> Gru:
     """Train copies of the network in parallel on random whole texts and average them after each round."""
     keep = keeper(docs.sparkSession, "train_network")
     counts = np.bincount(vocabulary.tokens, weights=vocabulary.counts, minlength=RARE + 1)
@@ -85,8 +85,9 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, n_words: int, n_docs:
         return model
     learners = max(LEAST_LEARNERS, n_words // WORDS_PER_LEARNER)
     share = min(1.0, learners * WORDS_PER_ROUND * ROUNDS / n_words)
-    dealt = docs.select(F.coalesce(text_col, F.lit("")).alias("text")).sample(share, seed=3)
-    dealt = dealt.withColumns({"learner": F.pmod(F.xxhash64("text"), F.lit(learners)), "round": F.pmod(F.xxhash64("text", F.lit(1)), F.lit(ROUNDS))})
+    dealt = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).sample(share, seed=3)
+    # By id, so that copies of a text are spread over all learners and rounds.
+    dealt = dealt.withColumns({"learner": F.pmod(F.xxhash64("id"), F.lit(learners)), "round": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(ROUNDS))})
     dealt = keep(dealt, "sample")
     for turn in range(ROUNDS):
 
@@ -128,7 +129,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     hashes, order = top.word.to_numpy(np.int64).view(np.uint64), np.argsort(top.word.to_numpy(np.int64).view(np.uint64))
     tokens = np.where(np.arange(len(top)) < PREDICTED, np.arange(len(top)) + RARE + 1, RARE)
     vocabulary = Vocabulary(hashes[order], top.n.to_numpy(np.int64)[order], tokens[order])
-    model = train_network(training, vocabulary, n_words, n_docs, "text")
+    model = train_network(training, vocabulary, n_words, n_docs, "id", "text")
 
     # Every word that the network takes together weighs its count plus one; one more stands for all unseen words.
     apart = int(vocabulary.counts[vocabulary.tokens != RARE].sum())
