@@ -109,6 +109,12 @@ def test_copies_of_a_text_are_spread_over_learners_and_rounds(spark, monkeypatch
     assert max(weight for *_, weight in lessons) < 0.15 * 8 * 800
 
 
+def test_every_training_text_is_read_however_large_the_corpus(spark, monkeypatch):
+    lessons = _lessons(spark, monkeypatch, [f"text {i} of a large corpus" for i in range(400)], 100_000_000)
+    assert sum(weight for *_, weight in lessons) == 7 * 400
+    assert {learner for _, learner, _ in lessons} == set(range(5))
+
+
 def test_state_is_carried_over_windows_and_reset_between_texts():
     rng = np.random.default_rng(3)
     model = gru.Gru.start(np.ones(20), 8)

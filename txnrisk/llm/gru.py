@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -151,38 +152,46 @@ class Gru:
         by_step = np.zeros_like(states)
         by_step[real] = at_output
         back = np.zeros_like(state)
+        reads = np.empty((len(part), len(state), self.inputs.shape[1]), "f4")
         for t in range(len(part) - 1, -1, -1):
             token, before, update, reset, candidate, kept = steps[t]
             back = back + by_step[t]
             d_candidate = back * (1 - update) * (1 - candidate**2)
             d_update = back * (before - candidate) * update * (1 - update)
             d_reset = d_candidate * kept * reset * (1 - reset)
-            d_read = np.concatenate([d_update, d_reset, d_candidate], axis=1)
+            reads[t] = np.concatenate([d_update, d_reset, d_candidate], axis=1)
             d_kept = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
-            np.add.at(grads.inputs, token, d_read)
             grads.recur += before.T @ d_kept
             back = (back * update + d_kept @ self.recur.T) * (token != 0)[:, None]
+        read = np.concatenate([s[0] for s in steps])
+        order = np.argsort(read, kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(read[order]) != 0])
+        grads.inputs[read[order[first]]] = np.add.reduceat(reads.reshape(len(read), -1)[order], first)
         return grads, state, last, -float(found.sum())
 
-    def trained(self, tokens: np.ndarray, lengths: np.ndarray, most: int = 64, rate: float = 0.004) -> Gru:
+    def trained(self, lessons: Iterable[tuple[np.ndarray, np.ndarray]], most: int = 64, rate: float = 0.004) -> Gru:
         """One pass of truncated backpropagation through time over the texts, with Adam steps.
 
-        Fewer than ``most`` texts are read side by side where there would be too few steps.
+        The tokens and lengths of the texts come in lessons, of which one is held at a
+        time.  Fewer than ``most`` texts are read side by side where there would be too few steps.
         """
         model = self.unpacked(self.packed())
-        most = int(np.clip(len(tokens) // (WINDOW * LEAST_STEPS), 4, most))
-        table = lay_out(lengths, most)
-        state, last = np.zeros((table.shape[1], len(self.recur)), "f4"), np.zeros(table.shape[1], np.int64)
         mean = [np.zeros_like(a) for a in model.arrays()]
         square = [np.zeros_like(a) for a in model.arrays()]
-        for n, start in enumerate(range(0, len(table), WINDOW), 1):
-            places = table[start : start + WINDOW]
-            part = np.where(places < 0, -1, tokens[places])
-            grads, state, last, _ = model.gradients(part, state, last)
-            scale = 1 / max(1, int((part >= 0).sum()))
-            for a, g, m, s in zip(model.arrays(), grads.arrays(), mean, square):
-                g *= scale
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                a -= rate * (m / (1 - 0.9**n)) / (np.sqrt(s / (1 - 0.99**n)) + 1e-6)
+        n, side = 0, 4
+        for tokens, lengths in lessons:
+            side = max(side, min(len(tokens) // (WINDOW * LEAST_STEPS), most))
+            table = lay_out(lengths, side)
+            state, last = np.zeros((table.shape[1], len(self.recur)), "f4"), np.zeros(table.shape[1], np.int64)
+            for start in range(0, len(table), WINDOW):
+                n += 1
+                places = table[start : start + WINDOW]
+                part = np.where(places < 0, -1, tokens[places])
+                grads, state, last, _ = model.gradients(part, state, last)
+                scale = 1 / max(1, int((part >= 0).sum()))
+                for a, g, m, s in zip(model.arrays(), grads.arrays(), mean, square):
+                    g *= scale
+                    m += 0.1 * (g - m)
+                    s += 0.01 * (g * g - s)
+                    a -= rate * (m / (1 - 0.9**n)) / (np.sqrt(s / (1 - 0.99**n)) + 1e-6)
         return model

@@ -12,16 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.common import id_text_batches, keeper
+from txnrisk.llm.common import id_text_batches, keeper, pieces
 from txnrisk.llm.gru import Gru
 from txnrisk.llm.wordhash import word_hashes
 
 #: Most frequent words whose counts every task holds, and how many of them the network predicts one by one.
 HEAD, PREDICTED = 65_536, 2_046
 HIDDEN, ROUNDS = 16, 4
-#: The network's own training set grows with the corpus: one learner per so many training words, each reading so many a round.
-WORDS_PER_LEARNER, WORDS_PER_ROUND, LEAST_LEARNERS = 20_000_000, 300_000, 4
+#: Training words dealt to one learner over all rounds, and the fewest learners.
+WORDS_PER_LEARNER, LEAST_LEARNERS = 20_000_000, 4
 PIECE_BYTES = 8_000_000
+#: How network tokens are stored for training, and the bytes of them that a learner holds at a time.
+STORED, LESSON_BYTES = np.dtype("<u2"), 2_000_000
 #: The token that ends every text, and the network's token for all words that it does not predict one by one.
 END, RARE = 0, 1
 
@@ -76,27 +78,46 @@ def _averaged(learners: DataFrame) -> np.ndarray:
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary, n_words: int, n_docs: int, id_col: str, text_col: str) -> Gru:
-    """Train copies of the network in parallel on random whole texts and average them after each round."""
+    """Train copies of the network in parallel, each on its share of all texts, and average them after each round.
+
+    Every text is read once, in the round and by the learner that its id gives.
+    """
     keep = keeper(docs.sparkSession, "train_network")
     counts = np.bincount(vocabulary.tokens, weights=vocabulary.counts, minlength=RARE + 1)
     counts[END], counts[RARE] = n_docs, n_words - counts[RARE + 1 :].sum()
     model = Gru.start(counts, HIDDEN)
     if not n_words:
         return model
-    learners = max(LEAST_LEARNERS, n_words // WORDS_PER_LEARNER)
-    share = min(1.0, learners * WORDS_PER_ROUND * ROUNDS / n_words)
-    dealt = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).sample(share, seed=3)
+    learners = max(LEAST_LEARNERS, -(-n_words // WORDS_PER_LEARNER))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in id_text_batches(batches, PIECE_BYTES):
+            _, _, tokens, lengths = vocabulary.text_tokens(texts)
+            stored, ends = tokens.astype(STORED).tobytes(), (np.cumsum(lengths) * STORED.itemsize).tolist()
+            yield pa.RecordBatch.from_pydict({"id": ids, "tokens": pa.array([stored[a:b] for a, b in zip([0, *ends], ends)], pa.binary())})
+
     # By id, so that copies of a text are spread over all learners and rounds.
-    dealt = dealt.withColumns({"learner": F.pmod(F.xxhash64("id"), F.lit(learners)), "round": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(ROUNDS))})
-    dealt = keep(dealt, "sample")
+    dealt = docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(read, "id long, tokens binary")
+    dealt = dealt.select(F.pmod(F.xxhash64("id"), F.lit(learners)).alias("learner"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(ROUNDS)).alias("round"), "tokens")
+    dealt = keep(dealt, "tokens")
     for turn in range(ROUNDS):
 
-        def learn(rows: pd.DataFrame) -> pd.DataFrame:
-            _, _, tokens, lengths = vocabulary.text_tokens([t.encode() for t in rows.text])
-            packed = model.trained(tokens, lengths).packed().astype("f4").tobytes()
-            return pd.DataFrame({"learner": [rows.learner.iloc[0]], "weight": [float(len(tokens))], "packed": [packed]})
+        def learn(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n_read = 0
+
+            def lessons() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                nonlocal n_read
+                for batch in batches:
+                    for rows in pieces(batch.select(["learner", "tokens"]), 1, LESSON_BYTES):
+                        texts = rows.column(1).to_pylist()
+                        tokens = np.frombuffer(b"".join(texts), STORED).astype(np.int64)
+                        n_read += len(tokens)
+                        yield tokens, np.array([len(t) // STORED.itemsize for t in texts])
+
+            packed = model.trained(lessons()).packed().astype("f4").tobytes()
+            yield pa.RecordBatch.from_pydict({"learner": [key[0].as_py()], "weight": [float(n_read)], "packed": [packed]})
 
-        learned = dealt.where(F.col("round") == turn).groupBy("learner").applyInPandas(learn, "learner long, weight double, packed binary")
+        learned = dealt.where(F.col("round") == turn).groupBy("learner").applyInArrow(learn, "learner long, weight double, packed binary")
         learned = keep(learned, f"round-{turn}")
         if learned.count():
             model = model.unpacked(_averaged(learned))
