@@ -1,4 +1,4 @@
-"""Remove byte strings that repeat across documents, found by distributed prefix doubling."""
+"""Remove byte strings that repeat across documents, found by sampled prefixes and then compared at full length."""
 
 from __future__ import annotations
 
