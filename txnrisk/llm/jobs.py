@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bpe, exact, langid, lm, mixing, quality, repeats, sharding, simhash, urls
+from txnrisk.llm import bpe, exact, langid, lm, merkle, mixing, quality, repeats, sharding, simhash, urls
 from txnrisk.sources.tables import scan_table
 
 #: Weights of the sources in code-point order, dealt in turn, and the size of the mix relative to all words.
@@ -104,6 +104,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.exact_duplicates(docs).withColumnRenamed("id", "doc_id").join(digests, "doc_id")
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of each document and of the whole table, with a digest of the proof that links them."""
+    docs = _documents(spark, data_dir)
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]).alias("leaf"))
+    proved = merkle.prove_rows(leaves)
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"))
+
+
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each crawled page by its address and its aliases."""
     pages = scan_table(spark, "pages", data_dir)
