@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bpe, exact, langid, lm, merkle, mixing, quality, repeats, sharding, simhash, urls
+from txnrisk.llm import bpe, exact, langid, lm, merkle, mixing, neighbours, quality, repeats, sharding, simhash, urls
 from txnrisk.sources.tables import scan_table
 
 #: Weights of the sources in code-point order, dealt in turn, and the size of the mix relative to all words.
@@ -15,6 +15,7 @@ MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = [5.0, 2.0, 1.0], 1.5, 2.0
 SHARD_BYTES = 64 * 2**20
 REPEAT_BYTES = 50
 SIMHASH_SHINGLE, SIMHASH_DISTANCE = 3, 2
+VECTOR_COSINE = 0.9
 #: Host and path rules of the crawl.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
@@ -112,6 +113,12 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"))
 
 
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each embedding to near copies, and the one that stays of each group."""
+    groups = neighbours.near_vectors(scan_table(spark, "embeddings", data_dir), VECTOR_COSINE)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each crawled page by its address and its aliases."""
     pages = scan_table(spark, "pages", data_dir)
