@@ -30,6 +30,10 @@ GOOD = '{"transaction_id":"x","customer_id":"c","amount":1.5,"transaction_ts":"2
         ((GOOD % "").replace('"x"', "123"), "parse_failure"),
         ((GOOD % "").replace('"c"', "5"), "missing_customer_id"),
         ((GOOD % "").replace("1.5", '"NaN"'), "invalid_amount"),
+        ((GOOD % "").replace("1.5", '"-Infinity"'), "invalid_amount"),
+        ((GOOD % "").replace("1.5", '"+INF"'), "missing_amount"),
+        ((GOOD % "").replace("1.5", '"1.5"'), "missing_amount"),
+        (GOOD % ',"latitude":"NaN","longitude":"INF"', None),
         ((GOOD % "").replace('"2026-03-02T00:00:00Z"', "1772409600"), "missing_timestamp"),
         ("[]", "parse_failure"),
         ("", "parse_failure"),
@@ -39,7 +43,7 @@ GOOD = '{"transaction_id":"x","customer_id":"c","amount":1.5,"transaction_ts":"2
 def test_only_one_json_object_with_text_fields_is_accepted(spark, body, reason):
     row = messages.parse_messages(spark.createDataFrame([(body,)], "body string")).first()
     assert (row.dl_reason, row.raw_body) == (reason, body)
-    assert row.merchant_id is None and row.merchant_category is None
+    assert row.merchant_id is None and row.merchant_category is None and row.latitude is None and row.longitude is None
 
 
 def _payments(spark, rows):
