@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from txnrisk.plans import jobs
+from txnrisk.plans import corrections, jobs
 from txnrisk.plans import reference_sql as R
 
 PAIRS = {
@@ -41,6 +41,8 @@ PAIRS = {
     "duplicate_transaction_report": R.DUPLICATE_TRANSACTIONS_SQL,
     "dead_letter_reasons_daily": R.DEAD_LETTER_REASONS_DAILY_SQL,
     "ingest_metrics_by_minute": R.INGEST_METRICS_BY_MINUTE_SQL,
+    "rule_limit_backtest": R.RULE_LIMIT_BACKTEST_SQL,
+    "landed_payment_outcomes": R.LANDED_OUTCOMES_SQL,
 }
 
 
@@ -49,7 +51,7 @@ PAIRS = {
 def test_job_matches_reference_sql(spark, data_root, scale, name):
     data_dir = f"{data_root}/{scale}"
     con = compare.duck(data_dir)
-    only_spark, only_sql = compare.diff(getattr(jobs, name)(spark, data_dir), con, PAIRS[name])
+    only_spark, only_sql = compare.diff((getattr(jobs, name, None) or getattr(corrections, name))(spark, data_dir), con, PAIRS[name])
     assert not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import RISK_TIERS
 from txnrisk.functions import epoch_micros, surrogate_key
+from txnrisk.operators import merge
 from txnrisk.schemas import HISTORY as HISTORY_SCHEMA
 from txnrisk.schemas import HISTORY_COLUMNS
 
@@ -104,7 +105,7 @@ def apply_snapshot(
     a new customer's first version starts at ``first_from`` (a snapshot
     column, such as ``first_seen_at``) or at ``effective_at``.  The caller
     must apply snapshots with increasing ``effective_at``
-    (see :func:`check_increasing`).
+    (see :func:`load_snapshot`).
     """
     eff = effective_at if isinstance(effective_at, Column) else F.lit(effective_at).cast("timestamp")
     snap = snapshot.select(
@@ -153,11 +154,17 @@ def apply_snapshot(
     return closed_rows.unionByName(kept).unionByName(closing).unionByName(opened).select(*HISTORY_COLUMNS)
 
 
-def check_increasing(history: DataFrame, effective_at: datetime) -> None:
-    """Refuse a load whose effective time is not after every stored version start."""
-    stale = history.agg(F.max("valid_from") >= F.lit(effective_at).cast("timestamp")).first()[0]
-    if stale:
-        raise ValueError(f"effective_at {effective_at} must be after the latest version start")
+def load_snapshot(spark: SparkSession, path: str, snapshot: DataFrame, effective_at: datetime, first_from: str | None = None) -> DataFrame:
+    """Fold a snapshot into the history stored at ``path``, and return the stored history.
+
+    The effective time of the last load is stored with the history, also when the load
+    changed nothing; one that is not later is refused.
+    """
+    last, micros = merge.stored_note(spark, path), round(effective_at.timestamp() * 1_000_000)
+    if last is not None and micros <= int(last):
+        raise ValueError(f"effective_at {effective_at} is not after the last load")
+    folded = apply_snapshot(merge.stored_table(spark, path), snapshot, effective_at, first_from)
+    return merge.replace_table(spark, path, folded, str(micros)).select(*HISTORY_COLUMNS)
 
 
 def history_from_loads(silver: DataFrame, effective_times: Sequence[datetime]) -> DataFrame:

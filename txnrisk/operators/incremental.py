@@ -3,10 +3,11 @@
 Two forms of the same load schedule:
 
 * :func:`load_fact_increment` is the operational job: it selects Silver
-  rows above the stored fact's high-water mark, rebuilds the dimension as
-  of the load, builds the new fact rows and upserts them into the stored,
-  day-partitioned table.  Rerunning a load finds nothing above the mark and
-  changes nothing.
+  rows above the stored fact's high-water mark, adds them to the totals that
+  are kept per customer, from which the dimension follows, and logs the new
+  fact rows in the stored, day-partitioned table.  So a load costs its new
+  rows and the customers, not the history.  Rerunning a load finds nothing
+  above the mark and changes nothing.
 * :func:`fact_from_daily_loads` computes the table those loads leave behind
   in one declarative pass (a backfill): the winning version of each key is
   the same ``max`` the upsert takes, and the dimension each load would have
@@ -15,18 +16,22 @@ Two forms of the same load schedule:
 
 from __future__ import annotations
 
+import os
+import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import MICROS_PER_DAY
 from txnrisk.functions import bucket_index, customer_segment, epoch_micros, risk_tier_from_count, utc_date
-from txnrisk.operators.marts import dim_customers, fact_columns, fct_fraud_events, latest_per_key
-from txnrisk.operators.merge import filter_incremental, stored_table, upsert_table
+from txnrisk.operators.marts import add_lifetimes, customer_lifetime, dim_from_lifetime, fact_columns, fct_fraud_events, latest_per_key
+from txnrisk.operators.merge import log_updates, stored_note, stored_table
 from txnrisk.schemas import FACT, FACT_COLUMNS, SILVER_COLUMNS
 
 PARTITION = "fact_day"
+#: Day of landing (UTC) by which stored Silver may be partitioned.
+LANDED = "landed_on"
 
 
 def fact_from_loads(silver: DataFrame, load_us: int = MICROS_PER_DAY, tz: str = "UTC") -> DataFrame:
@@ -60,16 +65,46 @@ def fact_from_daily_loads(silver: DataFrame, tz: str = "UTC") -> DataFrame:
     return fact_from_loads(silver, MICROS_PER_DAY, tz)
 
 
+def _unloaded(silver: DataFrame, totals: DataFrame | None, cutoff: Column) -> DataFrame:
+    """Silver rows above the high-water mark of the loaded ones and before ``cutoff``.
+
+    Where Silver is partitioned by its day of landing, other days are not read.
+    """
+    new = silver.where(F.col("ingested_at") < cutoff)
+    day = utc_date if LANDED in silver.columns else None
+    if day:
+        new = new.where(F.col(LANDED) <= day(cutoff))
+    # One value: the literal lets the scan skip files and row groups.
+    mark = totals.agg(F.unix_micros(F.max("last_ingested_at"))).first()[0] if totals is not None else None
+    if mark is None:
+        return new
+    new = new.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
+    return new.where(F.col(LANDED) >= day(F.timestamp_micros(F.lit(mark)))) if day else new
+
+
+def _load(spark: SparkSession, silver: DataFrame, fact_path: str, now: datetime, tz: str) -> None:
+    cutoff = F.lit(now).cast("timestamp")
+    last = stored_note(spark, fact_path)
+    totals = spark.read.parquet(os.path.join(fact_path, last)) if last else None
+    new = _unloaded(silver, totals, cutoff)
+    life = customer_lifetime(new)
+    folder = os.path.join("customers", uuid.uuid4().hex)
+    (life if totals is None else add_lifetimes(totals, life)).write.parquet(os.path.join(fact_path, folder))
+    dim = dim_from_lifetime(spark.read.parquet(os.path.join(fact_path, folder)), cutoff)
+    rows = fct_fraud_events(new, dim, cutoff, tz).withColumn(PARTITION, utc_date("transaction_ts"))
+    log_updates(spark, fact_path, rows, "transaction_id", "ingested_at", PARTITION, folder)
+
+
 def load_fact_increment(
     spark: SparkSession, silver: DataFrame, fact_path: str, now: datetime, tz: str = "UTC"
 ) -> DataFrame:
-    """Run one load at ``now``: new Silver rows, dimension as of ``now``, upsert into the stored fact."""
-    cutoff = F.lit(now).cast("timestamp")
-    seen = silver.where(F.col("ingested_at") < cutoff)
-    new = filter_incremental(seen, stored_table(spark, fact_path))
-    dim = dim_customers(seen, cutoff)
-    rows = fct_fraud_events(new, dim, cutoff, tz).withColumn(PARTITION, utc_date("transaction_ts"))
-    return upsert_table(spark, fact_path, rows, "transaction_id", "ingested_at", PARTITION).select(*FACT_COLUMNS)
+    """Run one load at ``now``: new Silver rows, dimension as of ``now``, upsert into the stored fact.
+
+    The customers' totals are stored beside the fact and named by the version that
+    the load adds, so both take effect at once or not at all.
+    """
+    _load(spark, silver, fact_path, now, tz)
+    return stored_table(spark, fact_path).select(*FACT_COLUMNS)
 
 
 def load_days(silver: DataFrame) -> list[datetime]:
@@ -82,7 +117,7 @@ def load_days(silver: DataFrame) -> list[datetime]:
 
 def run_daily_loads(spark: SparkSession, silver: DataFrame, fact_path: str, tz: str = "UTC") -> DataFrame:
     """Load every ingestion day in order into the stored fact; return the stored table."""
-    out = None
     for now in load_days(silver):
-        out = load_fact_increment(spark, silver, fact_path, now, tz)
-    return out if out is not None else spark.createDataFrame([], FACT)
+        _load(spark, silver, fact_path, now, tz)
+    stored = stored_table(spark, fact_path)
+    return stored.select(*FACT_COLUMNS) if stored is not None else spark.createDataFrame([], FACT)

@@ -29,6 +29,10 @@ from txnrisk.config import MICROS_PER_DAY, MICROS_PER_HOUR
 from txnrisk.schemas import DIM_COLUMNS, FACT_COLUMNS, MONEY_SUM, SILVER_COLUMNS
 
 
+#: A customer with more than one in this many payments is dealt over several tasks.
+HOT_SHARE = 200
+
+
 def _ts(now: datetime | Column | None) -> Column:
     if isinstance(now, Column):
         return now
@@ -50,19 +54,36 @@ def latest_per_key(df: DataFrame, key: str = "transaction_id", order_first: str
 
 
 def customer_lifetime(silver: DataFrame) -> DataFrame:
-    """First and last payment time, payment count, spend and suspicious count per customer."""
+    """First and last payment time, payment count, spend, suspicious count and last landing time per customer."""
     return silver.groupBy("customer_id").agg(
         F.min("transaction_ts").alias("first_seen_at"),
         F.max("transaction_ts").alias("last_seen_at"),
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("amount_usd").cast(MONEY_SUM).alias("total_spend_usd"),
         F.count_if(F.col("is_suspicious")).alias("suspicious_count"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+
+
+def add_lifetimes(some: DataFrame, more: DataFrame) -> DataFrame:
+    """Lifetime activity over the payments of both tables, which hold at most one row per customer each."""
+    return some.select(*more.columns).unionByName(more).groupBy("customer_id").agg(
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.sum("total_transactions").alias("total_transactions"),
+        F.sum("total_spend_usd").cast(MONEY_SUM).alias("total_spend_usd"),
+        F.sum("suspicious_count").alias("suspicious_count"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
     )
 
 
 def dim_customers(silver: DataFrame, now: datetime | Column | None = None) -> DataFrame:
     """Rebuild the customer dimension: one current row per customer."""
-    life = customer_lifetime(silver)
+    return dim_from_lifetime(customer_lifetime(silver), now)
+
+
+def dim_from_lifetime(life: DataFrame, now: datetime | Column | None = None) -> DataFrame:
+    """The customer dimension from each customer's lifetime activity."""
     seg = customer_segment("customer_id")
     tier = risk_tier_from_count("suspicious_count")
     return life.select(
@@ -130,22 +151,36 @@ def fact_columns(enriched: DataFrame, now: datetime | Column | None = None, tz:
     ).select(*FACT_COLUMNS)
 
 
-def join_current_customer(silver: DataFrame, dim: DataFrame) -> DataFrame:
+def join_current_customer(silver: DataFrame, dim: DataFrame, spread: bool = False) -> DataFrame:
     """Left join to the current dimension row; unknown customers keep NULL segment and tier.
 
-    The dimension grows with the customer base, so the join is left to the
-    planner: adaptive execution broadcasts it when the runtime size allows
-    and otherwise sort-merges, splitting a hot customer's partition.
+    The dimension grows with the customer base, so the planner decides whether it is
+    broadcast.  Where it is not, all payments of a customer meet in one task.  With
+    ``spread``, customers who made more than one in ``HOT_SHARE`` of all payments are
+    dealt over several tasks, and their dimension row is copied to each of them.  The
+    dimension is then read three times, so it should be a stored table.
     """
     current = dim.where(F.col("is_current")).select(
-        "customer_id", "customer_segment", F.col("risk_tier").alias("customer_risk_tier")
+        "customer_id", "customer_segment", F.col("risk_tier").alias("customer_risk_tier"), "total_transactions"
     )
-    return silver.join(current, "customer_id", "left")
+    if not spread:
+        return silver.join(current.drop("total_transactions"), "customer_id", "left")
+    share = F.lit(HOT_SHARE) * F.col("total_transactions") / current.agg(F.sum("total_transactions")).scalar()
+    # At most HOT_SHARE rows, as each holds more than that part of all payments.
+    hot = F.broadcast(current.select("customer_id", F.ceil(share).alias("_parts")).where(share > 1))
+    deal = F.coalesce(F.pmod(F.xxhash64("transaction_id"), "_parts"), F.lit(0)).alias("_part")
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1).cast("long")) - 1)).alias("_part")
+    dealt = silver.join(hot, "customer_id", "left").select(*silver.columns, deal)
+    copied = current.join(hot, "customer_id", "left").select("customer_id", "customer_segment", "customer_risk_tier", copies)
+    return dealt.join(copied, ["customer_id", "_part"], "left").drop("_part")
 
 
 def fct_fraud_events(
-    silver: DataFrame, dim: DataFrame, now: datetime | Column | None = None, tz: str = "UTC"
+    silver: DataFrame, dim: DataFrame, now: datetime | Column | None = None, tz: str = "UTC", spread: bool = False
 ) -> DataFrame:
-    """The fraud fact table: latest Silver row per transaction, enriched and calendarised."""
+    """The fraud fact table: latest Silver row per transaction, enriched and calendarised.
+
+    ``spread`` deals busy customers over many tasks (see :func:`join_current_customer`).
+    """
     latest = latest_per_key(silver.select(*SILVER_COLUMNS))
-    return fact_columns(join_current_customer(latest, dim), now, tz)
+    return fact_columns(join_current_customer(latest, dim, spread), now, tz)

@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.operators.marts import latest_per_key
+from txnrisk.sources.sinks import few_rows
 
-#: One row per version of a stored table and partition in it, with the table's columns.
-VERSION = "version long, part string, folder string, columns string"
+#: One row per partition of a stored table in a version, with the table's columns and the caller's note.
+VERSION = "part string, folder string, columns string, note string"
+#: Part name of updates that are stored but not merged yet; no partition has it.
+LOGGED = "*"
+_ALL = "all"
+#: Logged updates are merged once they exceed this share of the merged table.
+MERGE_SHARE = 1.0
 
 
 def high_water_mark(df: DataFrame, column: str = "ingested_at") -> DataFrame:
@@ -71,21 +77,40 @@ def sync_schema(target: DataFrame, updates_schema: T.StructType, case_sensitive:
 def _part(column: str | None) -> Column:
     """Folder name of a row's partition; NULL has one too, and values that share a name share a folder."""
     if column is None:
-        return F.lit("all")
+        return F.lit(_ALL)
     name = F.regexp_replace(F.col(column).cast("string"), "[^0-9A-Za-z-]", "_")
     return F.coalesce(F.nullif(name, F.lit("")), F.lit("none"))
 
 
 def _latest_parts(spark: SparkSession, path: str) -> list[Row]:
-    """Folder and schema of each partition in the newest version; none where there is no table.
+    """Folder and schema of each partition in the newest complete version; none where there is no table.
 
     Only a missing path means that there is no table: errors on reading one are raised.
     """
-    versions = os.path.join(path, "versions")
-    if not _exists(spark, versions):
-        return []
-    rows = spark.read.schema(VERSION).parquet(versions)
-    return rows.where(F.col("version") == rows.agg(F.max("version")).scalar()).collect()
+    version = _latest_version(spark, path)
+    return spark.read.schema(VERSION).json(_version_folder(path, version)).collect() if version else []
+
+
+def _version_folder(path: str, version: int) -> str:
+    return os.path.join(path, "versions", f"{version:09}")
+
+
+def _latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest version that was written to its end; 0 where there is none."""
+    if not _exists(spark, os.path.join(path, "versions")):
+        return 0
+    store, folder = _file_system(spark, os.path.join(path, "versions"))
+    for version in sorted((int(f.getPath().getName()) for f in store.listStatus(folder)), reverse=True):
+        if _exists(spark, os.path.join(_version_folder(path, version), "_SUCCESS")):
+            return version
+    return 0
+
+
+def _add_version(spark: SparkSession, path: str, parts: list[tuple[str | None, str | None]], columns: str, note: str | None) -> None:
+    """Make ``parts`` the newest version; this is the moment at which a load takes effect."""
+    rows = [(part, folder, columns, note) for part, folder in parts or [(None, None)]]
+    folder = _version_folder(path, _latest_version(spark, path) + 1)
+    few_rows(spark, rows, VERSION).write.mode("overwrite").json(folder)
 
 
 def _read_parts(spark: SparkSession, path: str, parts: list[Row], schema: T.StructType) -> DataFrame:
@@ -93,10 +118,35 @@ def _read_parts(spark: SparkSession, path: str, parts: list[Row], schema: T.Stru
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table as its last complete upsert left it, or None where there is none."""
+def _split(parts: list[Row]) -> tuple[list[Row], list[Row]]:
+    """Merged partitions, and logged updates."""
+    return [p for p in parts if p.part != LOGGED], [p for p in parts if p.part == LOGGED]
+
+
+def stored_table(spark: SparkSession, path: str, key: str = "transaction_id", order: str = "ingested_at") -> DataFrame | None:
+    """The table as its last complete load left it, or None where there is none.
+
+    Logged updates are merged as they are read.  Only the rows that share a key
+    with them are compared; the others are read as they are.
+    """
     parts = _latest_parts(spark, path)
-    return _read_parts(spark, path, parts, T.StructType.fromJson(json.loads(parts[0].columns))) if parts else None
+    if not parts:
+        return None
+    schema = T.StructType.fromJson(json.loads(parts[0].columns))
+    merged, logged = (_read_parts(spark, path, some, schema) if some else None for some in _split(parts))
+    if logged is None:
+        return merged
+    if merged is None:
+        return latest_per_key(logged, key, order)
+    keys = logged.select(F.col(key).alias("_key")).distinct()
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return merged.join(keys, same, "left_anti").unionByName(merge_upsert(merged.join(keys, same, "left_semi"), logged, key, order))
+
+
+def stored_note(spark: SparkSession, path: str) -> str | None:
+    """What the last load left beside the table."""
+    parts = _latest_parts(spark, path)
+    return parts[0].note if parts else None
 
 
 def _retyped(old: T.StructType, new: T.StructType) -> bool:
@@ -112,6 +162,7 @@ def upsert_table(
     key: str = "transaction_id",
     order: str = "ingested_at",
     partition_by: str | None = None,
+    note: str | None = None,
 ) -> DataFrame:
     """Upsert ``updates`` into the table at ``path``, created if missing, and return the stored table.
 
@@ -122,7 +173,8 @@ def upsert_table(
     :func:`stored_table`.  One load may run at a time.
 
     The table's columns follow the updates (see :func:`sync_schema`); every
-    partition is rewritten only when a column changes its type.
+    partition is rewritten only when a column changes its type.  Updates logged
+    earlier are merged too.
     """
     run = uuid.uuid4().hex
     staging = os.path.join(path, "staged", run)
@@ -130,7 +182,10 @@ def upsert_table(
         # Stored first, as the updates are often selected by the table's own high-water mark.
         updates.write.parquet(staging)
         upd = spark.read.schema(updates.schema).parquet(staging)
-        old = _latest_parts(spark, path)
+        old, logged = _split(_latest_parts(spark, path))
+        if logged:
+            schema = T.StructType.fromJson(json.loads(logged[0].columns))
+            upd = sync_schema(_read_parts(spark, path, logged, schema), upd.schema).unionByName(upd)
         merged, touched = latest_per_key(upd, key, order), set()
         if old:
             schema = T.StructType.fromJson(json.loads(old[0].columns))
@@ -149,14 +204,58 @@ def upsert_table(
         written = spark.read.schema("_part string").parquet(os.path.join(path, folder)).distinct().collect()
         parts = {p.part: p.folder for p in old if p.folder and p.part not in touched}
         parts |= {r[0]: os.path.join(folder, f"_part={r[0]}") for r in written}
-        version = 1 + max((p.version for p in old), default=0)
-        rows = [(version, part, place, upd.schema.json()) for part, place in (parts or {None: None}).items()]
-        spark.createDataFrame(rows, VERSION).coalesce(1).write.mode("append").parquet(os.path.join(path, "versions"))
+        _add_version(spark, path, list(parts.items()), upd.schema.json(), note)
         return stored_table(spark, path)
     finally:
         _remove(spark, staging)
 
 
+def replace_table(spark: SparkSession, path: str, rows: DataFrame, note: str | None = None) -> DataFrame:
+    """Make ``rows`` the whole table at ``path``, and return it as stored.
+
+    The rows are written beside the old ones, which stay in force until the last
+    file is there, so a build may read the table that it replaces.
+    """
+    folder = os.path.join("data", uuid.uuid4().hex)
+    rows.write.parquet(os.path.join(path, folder))
+    _add_version(spark, path, [(_ALL, folder)], rows.schema.json(), note)
+    return stored_table(spark, path)
+
+
+def log_updates(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    key: str = "transaction_id",
+    order: str = "ingested_at",
+    partition_by: str | None = None,
+    note: str | None = None,
+) -> None:
+    """Add ``updates`` to the table at ``path`` at the cost of their own rows.
+
+    They are stored beside the table, so no stored row or key is read;
+    :func:`stored_table` takes them into account.  Once the logged updates exceed
+    ``MERGE_SHARE`` of the table, or a column changes its type, they are merged into
+    its partitions, so each row is rewritten a few times however many loads there
+    are.  ``note`` takes effect together with the updates.
+    """
+    parts = _latest_parts(spark, path)
+    merged, logged = _split(parts)
+    schema = T.StructType.fromJson(json.loads(parts[0].columns)) if parts else None
+    if not merged or _retyped(schema, updates.schema) or _bytes(spark, path, logged) > MERGE_SHARE * _bytes(spark, path, merged):
+        upsert_table(spark, path, updates, key, order, partition_by, note)
+        return
+    folder = os.path.join("data", uuid.uuid4().hex)
+    updates.write.parquet(os.path.join(path, folder))
+    _add_version(spark, path, [*((p.part, p.folder) for p in parts), (LOGGED, folder)], updates.schema.json(), note)
+
+
+def _bytes(spark: SparkSession, path: str, parts: list[Row]) -> int:
+    """Size of the stored files of some partitions."""
+    places = [_file_system(spark, os.path.join(path, p.folder)) for p in parts if p.folder]
+    return sum(store.getContentSummary(folder).getLength() for store, folder in places)
+
+
 def _file_system(spark: SparkSession, path: str):
     """Hadoop's file system and path, so that any store works."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

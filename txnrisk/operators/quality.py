@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.config import MERCHANT_CATEGORIES, RISK_TIERS, SEGMENTS
+from txnrisk.operators.merge import replace_table
 
 
 @dataclass(frozen=True)
@@ -377,3 +378,14 @@ def enforce_contract(df: DataFrame, expected: T.StructType) -> DataFrame:
     if problems:
         raise ContractViolation(f"schema does not match its contract: {problems}")
     return df.select(*[F.col(f.name) for f in expected.fields])
+
+
+def publish_model(spark: SparkSession, path: str, build: DataFrame, expected: T.StructType) -> DataFrame:
+    """Replace the model stored at ``path`` with ``build`` only if that keeps its contract.
+
+    Returns the mismatches by column; with any, nothing stored changes.
+    """
+    mismatches = check_schema_contract(spark, build, expected)
+    if mismatches.isEmpty():
+        replace_table(spark, path, build.select(*[F.col(f.name) for f in expected.fields]))
+    return mismatches

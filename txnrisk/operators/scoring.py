@@ -15,7 +15,7 @@ one customer's full history.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def _pick(sub: str, names: list[str]) -> Column:
     return expr
 
 
-def outer_window_stats(bucketed: DataFrame, cfg: RiskConfig) -> DataFrame:
+def outer_window_stats(bucketed: DataFrame, cfg: RiskConfig, by: Sequence[str] = ("customer_id",)) -> DataFrame:
     """One row per customer and outer window with the statistics of every sub-window."""
     n_stats = cfg.outer_us // cfg.stats_us
     n_vel = cfg.outer_us // cfg.velocity_us
@@ -79,21 +79,22 @@ def outer_window_stats(bucketed: DataFrame, cfg: RiskConfig) -> DataFrame:
             F.count_if(inside).alias(f"_n{i}"),
         ]
     aggs += [F.count_if(F.col(_SUB_V) == j).alias(f"_cnt{j}") for j in range(n_vel)]
-    return bucketed.groupBy("customer_id", _OUTER).agg(*aggs)
+    return bucketed.groupBy(*by, _OUTER).agg(*aggs)
 
 
-def with_window_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def with_window_stats(valid: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG, by: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Add ``avg_amount``, ``std_amount``, ``txn_count_window`` and ``velocity_count``.
 
     Each row gets the statistics of its own customer's tumbling windows
-    (epoch-aligned, half-open, the row itself included).
+    (epoch-aligned, half-open, the row itself included).  ``by`` divides the
+    rows further, into sets that are scored apart.
     """
     cfg.validate()
     bucketed = _with_buckets(valid, cfg)
-    stats = outer_window_stats(bucketed, cfg)
+    stats = outer_window_stats(bucketed, cfg, by)
     n_stats = cfg.outer_us // cfg.stats_us
     n_vel = cfg.outer_us // cfg.velocity_us
-    joined = bucketed.join(stats, ["customer_id", _OUTER], "inner")
+    joined = bucketed.join(stats, [*by, _OUTER], "inner")
     return joined.select(
         *valid.columns,
         _pick(_SUB_S, [f"_avg{i}" for i in range(n_stats)]).alias("avg_amount"),
@@ -133,12 +134,13 @@ def fraud_score(cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     ).cast("int")
 
 
-def apply_rules(stats: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Score rows that carry window statistics and project the 22 Bronze columns."""
+def apply_rules(stats: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
+    """Score rows that carry window statistics and project the 22 Bronze columns, then those of ``keep``."""
     z = z_score(F.col("amount"), F.col("avg_amount"), F.col("std_amount"))
     flags = stats.select(
         *EVENT_COLUMNS,
         "ingested_at",
+        *keep,
         z.alias("z_score"),
         (z > cfg.z_threshold).alias("z_score_flag"),
         high_risk_flag(cfg).alias("high_risk_flag"),
@@ -160,16 +162,18 @@ def apply_rules(stats: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame
         (score >= cfg.cutoff).alias("is_suspicious"),
         fired.alias("fraud_rules_fired"),
         "ingested_at",
-    ).select(*BRONZE_COLUMNS)
+        *keep,
+    ).select(*BRONZE_COLUMNS, *keep)
 
 
-def score_transactions(txns: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def score_transactions(txns: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
     """Score every valid payment with tumbling windows: the Bronze table.
 
     One row out per valid row in; repeated rows stay and count in their
     windows.  Invalid rows (see :func:`valid_payments`) are left out.
+    ``keep`` names other columns to carry along.
     """
-    return apply_rules(with_window_stats(valid_payments(txns), cfg), cfg)
+    return apply_rules(with_window_stats(valid_payments(txns), cfg), cfg, keep)
 
 
 def suspicious(bronze: DataFrame) -> DataFrame:

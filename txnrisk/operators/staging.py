@@ -6,6 +6,7 @@ recomputes it from Bronze and Catalyst folds it into the reader's plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,12 @@ def to_money(amount: Column) -> Column:
     return F.round(amount, 2).try_cast(MONEY)
 
 
-def stage_transactions(bronze: DataFrame, now: datetime | Column | None = None) -> DataFrame:
+def stage_transactions(bronze: DataFrame, now: datetime | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Rename, cast and clean Bronze into the 19 Silver columns, dropping corrupt rows.
 
     Kept rows have both ids, a rounded amount above zero and a trimmed
     country code of exactly two characters; unknown categories are kept.
+    ``keep`` names other columns to carry along.
     """
     loaded = now if isinstance(now, Column) else (F.lit(now).cast("timestamp") if now else F.current_timestamp())
     staged = bronze.select(
@@ -47,8 +49,9 @@ def stage_transactions(bronze: DataFrame, now: datetime | Column | None = None)
         default_rules("fraud_rules_fired").alias("fraud_rules_fired"),
         "ingested_at",
         loaded.alias("dbt_loaded_at"),
+        *keep,
     )
-    return filter_corrupt(staged).select(*SILVER_COLUMNS)
+    return filter_corrupt(staged).select(*SILVER_COLUMNS, *keep)
 
 
 def filter_corrupt(staged: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, MICROS_PER_MINUTE, RiskConfig
+from txnrisk.functions import utc_date
 from txnrisk.operators import history, incremental, marts, merge, quality, reports, scoring, staging, validate
-from txnrisk.schemas import DIM_CUSTOMERS, FACT, FACT_COLUMNS, HISTORY_COLUMNS, SILVER, TXN
+from txnrisk.schemas import DIM_CUSTOMERS, FACT, FACT_COLUMNS, SILVER, TXN
 from txnrisk.sources import messages, sinks, tables, workspace
 
 # Audit time of a mart refresh, and the clock of the freshness checks.
@@ -116,7 +117,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NO
     stg = staging.materialize_view(quality.enforce_contract(staging.stage_transactions(bronze, now), SILVER), "stg_transactions")
     dim = sinks.materialize_table(quality.enforce_contract(marts.dim_customers(stg, now), DIM_CUSTOMERS), os.path.join(base, "dim_customers"))
     fact_path = os.path.join(base, "fct_fraud_events")
-    fact = quality.enforce_contract(marts.fct_fraud_events(stg, dim, now), FACT).withColumn(incremental.PARTITION, F.to_date("transaction_date"))
+    fact = quality.enforce_contract(marts.fct_fraud_events(stg, dim, now, spread=True), FACT).withColumn(incremental.PARTITION, F.to_date("transaction_date"))
     fact.write.mode("overwrite").partitionBy(incremental.PARTITION).parquet(fact_path)
     stored = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
     return {"base": base, "bronze": bronze, "silver": stg, "dimension": dim, "fact": stored}
@@ -247,9 +248,8 @@ def gated_incremental_loads(spark: SparkSession, data_dir: str, now: datetime =
 def incremental_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact day by day by high-water mark and upsert; return the fact after the last load."""
     base = workspace.run_dir(spark, "incremental_fact")
-    bronze_root = os.path.join(base, "bronze")
-    sinks.write_bronze(scored(spark, data_dir), bronze_root, 0)
-    stg = staging.stage_transactions(sinks.read_bronze(spark, bronze_root))
+    stg = staging.stage_transactions(scored(spark, data_dir)).withColumn(incremental.LANDED, utc_date("ingested_at"))
+    stg = sinks.materialize_table(stg, os.path.join(base, "stg_transactions"), incremental.LANDED)
     return incremental.run_daily_loads(spark, stg, os.path.join(base, "fct_fraud_events"))
 
 
@@ -272,22 +272,15 @@ def sync_fact_schema(spark: SparkSession, target: DataFrame, updates: DataFrame)
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history from the periodic snapshots, folded in one load at a time.
 
-    The stored history is checkpointed after every load, so a long series of
-    loads never builds an ever-growing plan.
+    The history is stored after every load, so a long series of loads never
+    builds an ever-growing plan.
     """
     snaps = history.clean_snapshots(tables.read_tier_snapshots(spark, data_dir))
     times = [r["snapshot_at"] for r in snaps.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
     path = os.path.join(workspace.run_dir(spark, "customer_history"), "history")
-    hist = None
-    for i, t in enumerate(times):
-        if hist is not None:
-            history.check_increasing(hist, t)
-        snap = snaps.where(F.col("snapshot_at") == F.lit(t)).drop("snapshot_at")
-        hist = history.apply_snapshot(hist, snap, t)
-        hist.write.mode("overwrite").parquet(f"{path}/load={i}")
-        hist = spark.read.parquet(f"{path}/load={i}").select(*HISTORY_COLUMNS)
-    if hist is None:
-        return spark.createDataFrame([], history.HISTORY_SCHEMA)
+    hist = spark.createDataFrame([], history.HISTORY_SCHEMA)
+    for t in times:
+        hist = history.load_snapshot(spark, path, snaps.where(F.col("snapshot_at") == F.lit(t)).drop("snapshot_at"), t)
     return hist
 
 
@@ -302,16 +295,11 @@ def customer_history_from_loads(spark: SparkSession, data_dir: str) -> DataFrame
     bronze_root = os.path.join(base, "bronze")
     sinks.write_bronze(scored(spark, data_dir), bronze_root, 0)
     stg = staging.stage_transactions(sinks.read_bronze(spark, bronze_root))
-    hist = None
-    for i, t in enumerate(WEEKLY_LOAD_ENDS):
-        if hist is not None:
-            history.check_increasing(hist, t)
+    path = os.path.join(base, "history")
+    for t in WEEKLY_LOAD_ENDS:
         seen = stg.where(F.col("ingested_at") < _ts(t))
         snap = marts.dim_customers(seen, t).select("customer_id", "customer_segment", "risk_tier", "first_seen_at")
-        hist = history.apply_snapshot(hist, snap, t, first_from="first_seen_at")
-        out = os.path.join(base, "history", f"load={i}")
-        hist.write.mode("overwrite").parquet(out)
-        hist = spark.read.parquet(out).select(*HISTORY_COLUMNS)
+        hist = history.load_snapshot(spark, path, snap, t, first_from="first_seen_at")
     return hist
 
 

@@ -452,3 +452,47 @@ SELECT "check", "column", CAST(evaluated_rows AS BIGINT) AS evaluated_rows, CAST
   success FROM c
 UNION ALL SELECT 'suite', '*', 11, count(*) FILTER (WHERE NOT success), count(*) FILTER (WHERE NOT success) = 0 FROM c
 """
+
+# Every payment judged anew under each of 81 settings of the rule limits.
+RULE_LIMIT_BACKTEST_SQL = f"""
+WITH b AS ({SCORED_PAYMENTS_SQL.replace("ingested_at\nFROM g", "ingested_at, n\nFROM g")}),
+s AS (
+  SELECT * FROM (SELECT CAST(unnest([2.5, 3.0, 3.5]) AS DOUBLE) AS z_threshold)
+    CROSS JOIN (SELECT unnest([3, 5, 7]) AS velocity_limit)
+    CROSS JOIN (SELECT CAST(unnest([1000, 2000, 5000]) AS DOUBLE) AS amount_limit)
+    CROSS JOIN (SELECT unnest([30, 40, 50]) AS cutoff)
+),
+r AS (
+  SELECT s.*, coalesce(is_suspicious, false) AS now,
+    coalesce(CAST(z_score > z_threshold AS INT) * 40 + CAST(high_risk_flag AS INT) * 30 + CAST(n > velocity_limit AS INT) * 20
+      + CAST(amount > amount_limit AND NOT card_present AS INT) * 10 >= cutoff, false) AS then_flagged
+  FROM s LEFT JOIN b ON true
+)
+SELECT z_threshold, velocity_limit, amount_limit, cutoff, count(*) FILTER (WHERE then_flagged) AS suspicious,
+  count(*) FILTER (WHERE then_flagged AND NOT now) AS newly_flagged, count(*) FILTER (WHERE now AND NOT then_flagged) AS no_longer_flagged
+FROM r GROUP BY ALL
+"""
+
+_NUMBERED_SILVER_SQL = (
+    SILVER_SQL.replace("FROM txn_events", "FROM numbered").replace("ingested_at\nFROM g", "ingested_at, row_id\nFROM g").replace("AS dbt_loaded_at\n", "AS dbt_loaded_at, row_id\n")
+)
+
+# Every landed row: loaded into the fact table, or the first reason why not.
+LANDED_OUTCOMES_SQL = f"""
+WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM txn_events),
+s AS ({_NUMBERED_SILVER_SQL}),
+w AS (
+  SELECT row_id, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC NULLS LAST,
+    customer_id DESC NULLS LAST, account_id DESC NULLS LAST, amount_usd DESC NULLS LAST, merchant_id DESC NULLS LAST,
+    merchant_category DESC NULLS LAST, merchant_country_code DESC NULLS LAST, card_present DESC NULLS LAST,
+    transaction_ts DESC NULLS LAST, ip_address DESC NULLS LAST, device_fingerprint DESC NULLS LAST) AS place
+  FROM s
+)
+SELECT transaction_id, customer_id, timezone('UTC', transaction_ts) AS transaction_ts, timezone('UTC', ingested_at) AS ingested_at,
+  CASE WHEN customer_id IS NULL THEN 'missing_customer_id' WHEN amount IS NULL THEN 'missing_amount'
+    WHEN NOT isfinite(amount) OR amount <= 0 THEN 'invalid_amount' WHEN transaction_ts IS NULL THEN 'missing_timestamp'
+    WHEN round(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 10)), 2) <= 0 THEN 'silver_amount'
+    WHEN coalesce(length(upper(trim(merchant_country))), 0) <> 2 THEN 'silver_country'
+    WHEN place = 1 THEN 'loaded' ELSE 'superseded' END AS outcome
+FROM numbered LEFT JOIN w USING (row_id)
+"""

@@ -8,6 +8,7 @@ restart) replaces exactly its earlier output and nothing else.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,13 @@ from txnrisk.schemas import BRONZE, BRONZE_COLUMNS, DEAD_LETTER
 CATEGORY = "category_as_sent"
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows known to the driver as a DataFrame of one partition, made without a Python worker."""
+    names = T.StructType.fromDDL(schema).fieldNames()
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+
+
 def write_batch(df: DataFrame, root: str, batch_id, partition_by: str | None = None, fmt: str = "parquet") -> str:
     """Overwrite ``<root>/batch_id=<batch_id>`` with ``df``; return that folder."""
     path = os.path.join(root, f"batch_id={batch_id}")
