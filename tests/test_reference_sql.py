@@ -43,6 +43,9 @@ PAIRS = {
     "ingest_metrics_by_minute": R.INGEST_METRICS_BY_MINUTE_SQL,
     "rule_limit_backtest": R.RULE_LIMIT_BACKTEST_SQL,
     "landed_payment_outcomes": R.LANDED_OUTCOMES_SQL,
+    "restated_dashboard_days": R.RESTATED_DAYS_SQL,
+    "impossible_travel": R.IMPOSSIBLE_TRAVEL_SQL,
+    "common_purchase_points": R.PURCHASE_POINTS_SQL,
 }
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 from txnrisk.config import MICROS_PER_DAY
 from txnrisk.functions import bucket_index, customer_segment, epoch_micros, risk_tier_from_count, utc_date
 from txnrisk.operators.marts import add_lifetimes, customer_lifetime, dim_from_lifetime, fact_columns, fct_fraud_events, latest_per_key
-from txnrisk.operators.merge import log_updates, stored_note, stored_table
-from txnrisk.schemas import FACT, FACT_COLUMNS, SILVER_COLUMNS
+from txnrisk.operators.merge import log_updates, remove_folder, stored_note, stored_table
+from txnrisk.operators.quality import ContractViolation, schema_mismatches
+from txnrisk.schemas import DIM_CUSTOMERS, FACT, FACT_COLUMNS, SILVER, SILVER_COLUMNS
 
 PARTITION = "fact_day"
 #: Day of landing (UTC) by which stored Silver may be partitioned.
@@ -82,28 +84,43 @@ def _unloaded(silver: DataFrame, totals: DataFrame | None, cutoff: Column) -> Da
     return new.where(F.col(LANDED) >= day(F.timestamp_micros(F.lit(mark)))) if day else new
 
 
-def _load(spark: SparkSession, silver: DataFrame, fact_path: str, now: datetime, tz: str) -> None:
+def customer_totals(spark: SparkSession, fact_path: str) -> DataFrame | None:
+    """Lifetime activity per customer over all loaded Silver rows; None before the first load."""
+    folder = stored_note(spark, fact_path)
+    return spark.read.parquet(os.path.join(fact_path, folder)) if folder else None
+
+
+def load_rows(
+    spark: SparkSession, new: DataFrame, fact_path: str, now: datetime, tz: str = "UTC", build: Callable[..., DataFrame] = fct_fraud_events
+) -> None:
+    """Add Silver rows that were not loaded before to the customers' totals and the stored fact.
+
+    The totals are stored beside the fact and named by the version that the load adds, so
+    both take effect at once or not at all.  A load in which Silver, the dimension or the
+    fact that ``build`` makes of them departs from its contract is refused with a
+    :class:`ContractViolation` that names the columns.
+    """
     cutoff = F.lit(now).cast("timestamp")
-    last = stored_note(spark, fact_path)
-    totals = spark.read.parquet(os.path.join(fact_path, last)) if last else None
-    new = _unloaded(silver, totals, cutoff)
-    life = customer_lifetime(new)
+    totals, life = customer_totals(spark, fact_path), customer_lifetime(new)
     folder = os.path.join("customers", uuid.uuid4().hex)
-    (life if totals is None else add_lifetimes(totals, life)).write.parquet(os.path.join(fact_path, folder))
-    dim = dim_from_lifetime(spark.read.parquet(os.path.join(fact_path, folder)), cutoff)
-    rows = fct_fraud_events(new, dim, cutoff, tz).withColumn(PARTITION, utc_date("transaction_ts"))
-    log_updates(spark, fact_path, rows, "transaction_id", "ingested_at", PARTITION, folder)
+    place = os.path.join(fact_path, folder)
+    (life if totals is None else add_lifetimes(totals, life)).write.parquet(place)
+    dim = dim_from_lifetime(spark.read.parquet(place), cutoff)
+    fact = build(new, dim, cutoff, tz)
+    built = {"silver": (new.drop(LANDED), SILVER), "dimension": (dim, DIM_CUSTOMERS), "fact": (fact, FACT)}
+    problems = [(name, *m) for name, (df, contract) in built.items() for m in schema_mismatches(df.schema, contract)]
+    if problems:
+        remove_folder(spark, place)
+        raise ContractViolation(f"load at {now} refused", problems)
+    log_updates(spark, fact_path, fact.withColumn(PARTITION, utc_date("transaction_ts")), "transaction_id", "ingested_at", PARTITION, folder)
 
 
 def load_fact_increment(
-    spark: SparkSession, silver: DataFrame, fact_path: str, now: datetime, tz: str = "UTC"
+    spark: SparkSession, silver: DataFrame, fact_path: str, now: datetime, tz: str = "UTC", build: Callable[..., DataFrame] = fct_fraud_events
 ) -> DataFrame:
-    """Run one load at ``now``: new Silver rows, dimension as of ``now``, upsert into the stored fact.
-
-    The customers' totals are stored beside the fact and named by the version that
-    the load adds, so both take effect at once or not at all.
-    """
-    _load(spark, silver, fact_path, now, tz)
+    """Run one load at ``now``: new Silver rows, dimension as of ``now``, upsert into the stored fact."""
+    new = _unloaded(silver, customer_totals(spark, fact_path), F.lit(now).cast("timestamp"))
+    load_rows(spark, new, fact_path, now, tz, build)
     return stored_table(spark, fact_path).select(*FACT_COLUMNS)
 
 
@@ -118,6 +135,6 @@ def load_days(silver: DataFrame) -> list[datetime]:
 def run_daily_loads(spark: SparkSession, silver: DataFrame, fact_path: str, tz: str = "UTC") -> DataFrame:
     """Load every ingestion day in order into the stored fact; return the stored table."""
     for now in load_days(silver):
-        _load(spark, silver, fact_path, now, tz)
+        load_rows(spark, _unloaded(silver, customer_totals(spark, fact_path), F.lit(now).cast("timestamp")), fact_path, now, tz)
     stored = stored_table(spark, fact_path)
     return stored.select(*FACT_COLUMNS) if stored is not None else spark.createDataFrame([], FACT)

@@ -207,7 +207,7 @@ def upsert_table(
         _add_version(spark, path, list(parts.items()), upd.schema.json(), note)
         return stored_table(spark, path)
     finally:
-        _remove(spark, staging)
+        remove_folder(spark, staging)
 
 
 def replace_table(spark: SparkSession, path: str, rows: DataFrame, note: str | None = None) -> DataFrame:
@@ -262,8 +262,8 @@ def _file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this module created in the same call."""
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller created in the same load."""
     store, hpath = _file_system(spark, path)
     store.delete(hpath, True)
 

@@ -9,7 +9,7 @@ Only one-row-per-check results come out, never the checked rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -217,19 +217,21 @@ def admitted_rows(bronze: DataFrame, verdicts: DataFrame, slot: str = "30 minute
     return bronze.withColumn("load_start", F.window(column, slot).start).join(ok, "load_start", "left_semi").drop("load_start")
 
 
-def failing_rows(df: DataFrame, checks: Sequence[Check], label: str = "failed_check") -> DataFrame:
+def failing_rows(
+    df: DataFrame, checks: Sequence[Check], label: str = "failed_check", keep: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows
+) -> DataFrame:
     """One row per failing row and failed check, the check named ``<check>:<column>``.
 
     A uniqueness check marks every row of a repeated key: the repeated keys
-    are found with an aggregate and joined back (adaptive execution splits a
-    hot key's partition).
+    are found with an aggregate and joined back.  ``keep`` may store them
+    first: adaptive execution splits a hot key only in a join of stored rows.
     """
     cols = df.columns
     names = []
     base = df
     for c in checks:
         if c.kind == "unique":
-            dups = df.where(F.col(c.column).isNotNull()).groupBy(c.column).count().where("count > 1")
+            dups = keep(df.where(F.col(c.column).isNotNull()).groupBy(c.column).count().where("count > 1"), c.column)
             flag = f"_dup_{c.column}"
             base = base.join(dups.select(c.column, F.lit(True).alias(flag)), c.column, "left")
             names.append(F.when(F.col(flag), F.lit(c.name)))
@@ -241,7 +243,12 @@ def failing_rows(df: DataFrame, checks: Sequence[Check], label: str = "failed_ch
 
 def store_failures(df: DataFrame, checks: Sequence[Check], path: str, label: str = "failed_check") -> DataFrame:
     """Write the failing rows partitioned by check and return them as stored."""
-    rows = failing_rows(df, checks, label)
+    def keep(repeated: DataFrame, column: str) -> DataFrame:
+        place = f"{path}-repeated-{column}"
+        repeated.write.mode("overwrite").parquet(place)
+        return df.sparkSession.read.schema(repeated.schema).parquet(place)
+
+    rows = failing_rows(df, checks, label, keep)
     rows.write.mode("overwrite").partitionBy(label).parquet(path)
     schema = T.StructType([f for f in rows.schema.fields if f.name != label] + [T.StructField(label, T.StringType())])
     return df.sparkSession.read.schema(schema).option("basePath", path).parquet(path).select(*rows.columns)
@@ -369,14 +376,18 @@ def check_schema_contract(spark: SparkSession, df: DataFrame, expected: T.Struct
 
 
 class ContractViolation(ValueError):
-    """Raised when a table does not match its declared contract."""
+    """Raised when a table does not match its declared contract; ``problems`` lists the columns at fault."""
+
+    def __init__(self, message: str, problems: Sequence[tuple]) -> None:
+        super().__init__(f"{message}: {problems}")
+        self.problems = list(problems)
 
 
 def enforce_contract(df: DataFrame, expected: T.StructType) -> DataFrame:
     """Return ``df`` in contract order and types, or refuse it on any mismatch."""
     problems = schema_mismatches(df.schema, expected)
     if problems:
-        raise ContractViolation(f"schema does not match its contract: {problems}")
+        raise ContractViolation("schema does not match its contract", problems)
     return df.select(*[F.col(f.name) for f in expected.fields])
 
 

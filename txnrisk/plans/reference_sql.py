@@ -496,3 +496,62 @@ SELECT transaction_id, customer_id, timezone('UTC', transaction_ts) AS transacti
     WHEN place = 1 THEN 'loaded' ELSE 'superseded' END AS outcome
 FROM numbered LEFT JOIN w USING (row_id)
 """
+
+# Dashboard days whose figures a daily load changed, from the whole fact table as it stood after every load.
+RESTATED_DAYS_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+l AS (SELECT DISTINCT CAST(ingested_at AS DATE) AS load_date FROM s),
+f AS (
+  SELECT l.load_date, s.*, row_number() OVER (PARTITION BY l.load_date, transaction_id ORDER BY ingested_at DESC NULLS LAST,
+    customer_id DESC NULLS LAST, account_id DESC NULLS LAST, amount_usd DESC NULLS LAST) AS place
+  FROM l JOIN s ON CAST(s.ingested_at AS DATE) <= l.load_date
+),
+d AS (
+  SELECT load_date, CAST(date_trunc('day', transaction_ts) AS TIMESTAMP) AS day, count(*) AS n, count(*) FILTER (WHERE is_suspicious) AS hits,
+    coalesce(sum(amount_usd) FILTER (WHERE is_suspicious), 0) AS usd
+  FROM f WHERE place = 1 GROUP BY ALL
+),
+x AS (SELECT day, min(load_date) AS first_load FROM d GROUP BY day),
+g AS (
+  SELECT l.load_date, x.day, coalesce(n, 0) AS n, coalesce(hits, 0) AS hits, coalesce(usd, 0) AS usd
+  FROM l JOIN x ON l.load_date >= x.first_load LEFT JOIN d ON d.load_date = l.load_date AND d.day = x.day
+),
+p AS (
+  SELECT *, lag(n) OVER w AS old_n, lag(hits) OVER w AS old_hits, lag(usd) OVER w AS old_usd
+  FROM g WINDOW w AS (PARTITION BY day ORDER BY load_date)
+)
+SELECT load_date, day AS transaction_date, old_n AS old_transactions, n AS new_transactions, old_hits AS old_flagged, hits AS new_flagged,
+  CAST(old_usd AS DECIMAL(28, 2)) AS old_flagged_amount_usd, CAST(usd AS DECIMAL(28, 2)) AS new_flagged_amount_usd
+FROM p WHERE old_n IS NOT NULL AND (n <> old_n OR hits <> old_hits OR usd <> old_usd)
+"""
+
+# Successive card-present payments of a customer more than 1 km apart and faster than 900 km/h.
+IMPOSSIBLE_TRAVEL_SQL = f"""
+WITH f AS (
+  SELECT *, lag(transaction_id) OVER w AS p_id, lag(transaction_ts) OVER w AS p_ts, lag(latitude) OVER w AS p_lat, lag(longitude) OVER w AS p_lon
+  FROM ({FACT_SQL}) WHERE card_present AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_ts, transaction_id)
+),
+d AS (
+  SELECT *, 6371 * 2 * asin(least(1, sqrt(pow(sin(radians(latitude - p_lat) / 2), 2)
+    + cos(radians(latitude)) * cos(radians(p_lat)) * pow(sin(radians(longitude - p_lon) / 2), 2)))) AS km,
+    (epoch_us(transaction_ts) - epoch_us(p_ts)) / 3.6e9 AS hours
+  FROM f WHERE p_id IS NOT NULL
+)
+SELECT customer_id, transaction_id, transaction_ts, p_id AS previous_transaction_id, p_ts AS previous_ts, km AS distance_km,
+  CASE WHEN hours > 0 THEN km / hours END AS speed_kmh
+FROM d WHERE km > 1 AND (hours = 0 OR km / hours > 900)
+"""
+
+# Merchants by the customers who paid there in the 90 days before their first suspicious payment.
+PURCHASE_POINTS_SQL = f"""
+WITH f AS ({FACT_SQL}),
+h AS (SELECT customer_id, min(transaction_ts) AS hit_at FROM f WHERE is_suspicious GROUP BY customer_id),
+t AS (SELECT (SELECT count(*) FROM h) / (SELECT count(DISTINCT customer_id) FROM f) AS share),
+m AS (
+  SELECT merchant_id, count(DISTINCT customer_id) AS customers,
+    count(DISTINCT customer_id) FILTER (WHERE transaction_ts < hit_at AND transaction_ts >= hit_at - INTERVAL 90 DAYS) AS exposed
+  FROM f LEFT JOIN h USING (customer_id) WHERE merchant_id IS NOT NULL GROUP BY merchant_id
+)
+SELECT merchant_id, customers, exposed, exposed / customers AS exposed_share, exposed / customers / nullif(share, 0) AS lift FROM m, t
+"""

@@ -38,6 +38,11 @@ def write_batch(df: DataFrame, root: str, batch_id, partition_by: str | None = N
     return path
 
 
+def read_batch(spark: SparkSession, root: str, batch_id, schema: T.StructType) -> DataFrame:
+    """Read back what :func:`write_batch` wrote for one batch."""
+    return spark.read.schema(schema).parquet(os.path.join(root, f"batch_id={batch_id}"))
+
+
 def write_bronze(scored: DataFrame, root: str, batch_id) -> str:
     """Write one Bronze batch partitioned by ``merchant_category``.
 
