@@ -74,7 +74,7 @@ def sync_schema(target: DataFrame, updates_schema: T.StructType, case_sensitive:
     return target.select(*cols)
 
 
-def _part(column: str | None) -> Column:
+def part_name(column: str | None) -> Column:
     """Folder name of a row's partition; NULL has one too, and values that share a name share a folder."""
     if column is None:
         return F.lit(_ALL)
@@ -82,7 +82,7 @@ def _part(column: str | None) -> Column:
     return F.coalesce(F.nullif(name, F.lit("")), F.lit("none"))
 
 
-def _latest_parts(spark: SparkSession, path: str) -> list[Row]:
+def latest_parts(spark: SparkSession, path: str) -> list[Row]:
     """Folder and schema of each partition in the newest complete version; none where there is no table.
 
     Only a missing path means that there is no table: errors on reading one are raised.
@@ -99,14 +99,13 @@ def _latest_version(spark: SparkSession, path: str) -> int:
     """Number of the newest version that was written to its end; 0 where there is none."""
     if not _exists(spark, os.path.join(path, "versions")):
         return 0
-    store, folder = _file_system(spark, os.path.join(path, "versions"))
-    for version in sorted((int(f.getPath().getName()) for f in store.listStatus(folder)), reverse=True):
+    for version in sorted(map(int, folder_names(spark, os.path.join(path, "versions"))), reverse=True):
         if _exists(spark, os.path.join(_version_folder(path, version), "_SUCCESS")):
             return version
     return 0
 
 
-def _add_version(spark: SparkSession, path: str, parts: list[tuple[str | None, str | None]], columns: str, note: str | None) -> None:
+def add_version(spark: SparkSession, path: str, parts: list[tuple[str | None, str | None]], columns: str, note: str | None = None) -> None:
     """Make ``parts`` the newest version; this is the moment at which a load takes effect."""
     rows = [(part, folder, columns, note) for part, folder in parts or [(None, None)]]
     folder = _version_folder(path, _latest_version(spark, path) + 1)
@@ -129,7 +128,7 @@ def stored_table(spark: SparkSession, path: str, key: str = "transaction_id", or
     Logged updates are merged as they are read.  Only the rows that share a key
     with them are compared; the others are read as they are.
     """
-    parts = _latest_parts(spark, path)
+    parts = latest_parts(spark, path)
     if not parts:
         return None
     schema = T.StructType.fromJson(json.loads(parts[0].columns))
@@ -145,7 +144,7 @@ def stored_table(spark: SparkSession, path: str, key: str = "transaction_id", or
 
 def stored_note(spark: SparkSession, path: str) -> str | None:
     """What the last load left beside the table."""
-    parts = _latest_parts(spark, path)
+    parts = latest_parts(spark, path)
     return parts[0].note if parts else None
 
 
@@ -182,7 +181,7 @@ def upsert_table(
         # Stored first, as the updates are often selected by the table's own high-water mark.
         updates.write.parquet(staging)
         upd = spark.read.schema(updates.schema).parquet(staging)
-        old, logged = _split(_latest_parts(spark, path))
+        old, logged = _split(latest_parts(spark, path))
         if logged:
             schema = T.StructType.fromJson(json.loads(logged[0].columns))
             upd = sync_schema(_read_parts(spark, path, logged, schema), upd.schema).unionByName(upd)
@@ -193,18 +192,18 @@ def upsert_table(
                 touched = {p.part for p in old}
             else:
                 stored = _read_parts(spark, path, old, schema)
-                hit = stored.join(upd.select(key).distinct(), key, "left_semi").select(_part(partition_by).alias("part"))
+                hit = stored.join(upd.select(key).distinct(), key, "left_semi").select(part_name(partition_by).alias("part"))
                 # Partition names only: bounded by the number of partitions, not rows.
-                touched = {r.part for r in hit.union(upd.select(_part(partition_by))).distinct().collect()}
+                touched = {r.part for r in hit.union(upd.select(part_name(partition_by))).distinct().collect()}
             affected = _read_parts(spark, path, [p for p in old if p.part in touched], schema)
             merged = merge_upsert(sync_schema(affected, upd.schema), upd, key, order)
 
         folder = os.path.join("data", run)
-        merged.withColumn("_part", _part(partition_by)).write.partitionBy("_part").parquet(os.path.join(path, folder))
+        merged.withColumn("_part", part_name(partition_by)).write.partitionBy("_part").parquet(os.path.join(path, folder))
         written = spark.read.schema("_part string").parquet(os.path.join(path, folder)).distinct().collect()
         parts = {p.part: p.folder for p in old if p.folder and p.part not in touched}
         parts |= {r[0]: os.path.join(folder, f"_part={r[0]}") for r in written}
-        _add_version(spark, path, list(parts.items()), upd.schema.json(), note)
+        add_version(spark, path, list(parts.items()), upd.schema.json(), note)
         return stored_table(spark, path)
     finally:
         remove_folder(spark, staging)
@@ -218,7 +217,7 @@ def replace_table(spark: SparkSession, path: str, rows: DataFrame, note: str | N
     """
     folder = os.path.join("data", uuid.uuid4().hex)
     rows.write.parquet(os.path.join(path, folder))
-    _add_version(spark, path, [(_ALL, folder)], rows.schema.json(), note)
+    add_version(spark, path, [(_ALL, folder)], rows.schema.json(), note)
     return stored_table(spark, path)
 
 
@@ -239,7 +238,7 @@ def log_updates(
     its partitions, so each row is rewritten a few times however many loads there
     are.  ``note`` takes effect together with the updates.
     """
-    parts = _latest_parts(spark, path)
+    parts = latest_parts(spark, path)
     merged, logged = _split(parts)
     schema = T.StructType.fromJson(json.loads(parts[0].columns)) if parts else None
     if not merged or _retyped(schema, updates.schema) or _bytes(spark, path, logged) > MERGE_SHARE * _bytes(spark, path, merged):
@@ -247,7 +246,7 @@ def log_updates(
         return
     folder = os.path.join("data", uuid.uuid4().hex)
     updates.write.parquet(os.path.join(path, folder))
-    _add_version(spark, path, [*((p.part, p.folder) for p in parts), (LOGGED, folder)], updates.schema.json(), note)
+    add_version(spark, path, [*((p.part, p.folder) for p in parts), (LOGGED, folder)], updates.schema.json(), note)
 
 
 def _bytes(spark: SparkSession, path: str, parts: list[Row]) -> int:
@@ -262,6 +261,18 @@ def _file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds."""
+    store, folder = _file_system(spark, path)
+    return [f.getPath().getName() for f in store.listStatus(folder)]
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes of the data files of a folder."""
+    store, folder = _file_system(spark, path)
+    return [f.getLen() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-")]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller created in the same load."""
     store, hpath = _file_system(spark, path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.config import MERCHANT_CATEGORIES, RISK_TIERS, SEGMENTS
+from txnrisk.functions import clean_code
 from txnrisk.operators.merge import replace_table
 
 
@@ -217,6 +218,19 @@ def admitted_rows(bronze: DataFrame, verdicts: DataFrame, slot: str = "30 minute
     return bronze.withColumn("load_start", F.window(column, slot).start).join(ok, "load_start", "left_semi").drop("load_start")
 
 
+def held_rows(bronze: DataFrame, verdicts: DataFrame, slot: str = "30 minutes", column: str = "ingested_at") -> DataFrame:
+    """The Bronze rows of held slots with their ``load_start`` and the ``faults`` of each row.
+
+    Categories and countries are cleaned as Silver does before they are checked; too few
+    rows in a load are no row's fault.
+    """
+    held = verdicts.where("NOT admitted").select("load_start")
+    rows = bronze.withColumn("load_start", F.window(column, slot).start).join(held, "load_start")
+    rows = rows.withColumns({c: clean_code(c) for c in ("merchant_category", "merchant_country")})
+    checks = [c for c in bronze_suite(F.lit(None).cast("timestamp")) if c.kind in ("not_null", "between", "in_set", "length")]
+    return rows.withColumn("faults", F.array_compact(F.array(*[F.when(c.failed, F.lit(c.name)) for c in checks])))
+
+
 def failing_rows(
     df: DataFrame, checks: Sequence[Check], label: str = "failed_check", keep: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows
 ) -> DataFrame:
