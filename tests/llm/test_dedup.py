@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from txnrisk.llm import exact, repeats, simhash
 from txnrisk.llm.components import connected_components
@@ -32,11 +33,23 @@ def test_exact_duplicates_keep_the_largest_id(documents):
         assert (found[i].keep_id, found[i].group_size, found[i].kept) == (max(same), len(same), i == max(same))
 
 
-def test_exact_duplicates_agree_when_there_are_too_many_groups_to_broadcast(documents, monkeypatch):
+def test_exact_duplicates_agree_when_groups_are_not_broadcast(spark, documents):
     docs = documents(list(enumerate(_texts(2))))
     few = set(exact.exact_duplicates(docs).collect())
-    monkeypatch.setattr(exact, "MAX_BROADCAST_GROUPS", 1)
-    assert set(exact.exact_duplicates(docs).collect()) == few
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert set(exact.exact_duplicates(docs).collect()) == few
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_texts_that_are_no_utf8_are_cut_and_compared_as_bytes(spark):
+    """Byte strings made up for the test."""
+    passage = bytes(range(128, 250))
+    rows = [(1, b"a" + passage), (2, passage + b"b"), (3, b"\xff"), (4, b"\xff")]
+    docs = spark.createDataFrame([(i, bytearray(t)) for i, t in rows], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == {1: b"a" + passage, 2: b"b", 3: b"\xff", 4: b"\xff"}
 
 
 def _without_repeats(texts: dict[int, str | None], length: int) -> dict[int, tuple[int, int, int, bytes]]:

@@ -30,10 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         seen, step = mark, step + 1
         both = state.unionByName(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Stored before it is joined, so that a node with very many links can be split over tasks.
+        least = keep(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), f"least-{step}")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
         large = keep(large, f"large-{step}")
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = keep(large.groupBy("u").agg(F.min("v").alias("m")), f"hubs-{step}")
         small = large.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         state = keep(small.where("u <> v").distinct(), f"links-{step}")
     roots = state.groupBy("u").agg(F.min("v").alias("component"))

@@ -9,8 +9,6 @@ from txnrisk.llm.common import keeper
 
 #: Characters hashed in the second step.
 PREFIX_CHARS = 128
-#: Most (length, prefix hash) groups sent to every executor, at 16 bytes each.
-MAX_BROADCAST_GROUPS = 250_000
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -18,9 +16,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``id, keep_id, group_size, kept`` with one row per input row.
     Texts sharing a length are compared by the hash of their first characters;
-    only those that still tie have their whole content hashed.  The surviving
-    groups are broadcast when a count shows that they are few; otherwise every
-    text is hashed where it is read, so texts are never shuffled.
+    only those that still tie have their whole content hashed.  Groups are stored
+    before rows are joined to them: their size then decides whether they are
+    broadcast, and a group with very many rows is split over tasks.
 
     A null text counts as empty, and empty texts are equal.  Rows repeated with
     the same id are one group and share its verdict.  An empty table gives an
@@ -34,16 +32,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     starts = sizes.groupBy("n_bytes", "start").count()
     lengths = starts.groupBy("n_bytes").agg(F.sum("count").alias("n")).where("n > 1")
     tied = starts.join(lengths, "n_bytes", "left_semi").where("count > 1")
-    tied = keep(tied.select("n_bytes", "start", F.lit(True).alias("tied")), "tied")
+    tied = keep(tied.select("n_bytes", "start"), "tied")
 
-    digest = F.unhex(F.sha2("text", 256))
-    if tied.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS:
-        rows = rows.join(F.broadcast(tied), ["n_bytes", "start"], "left")
-        digest = F.when(F.col("tied"), digest)
-    hashed = keep(rows.select("id", digest.alias("digest")), "digests")
-
-    again = hashed.where("digest IS NOT NULL")
-    groups = again.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    alone = hashed.where("digest IS NULL").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    again = rows.join(tied, ["n_bytes", "start"]).select("id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    again = keep(again, "digests")
+    groups = keep(again.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
+    alone = sizes.join(tied, ["n_bytes", "start"], "left_anti").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     found = again.join(groups, "digest").select("id", "keep_id", "group_size").unionByName(alone)
     return found.withColumn("kept", F.col("id") == F.col("keep_id"))

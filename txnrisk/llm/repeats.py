@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def _samples(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "rank long, salt long, id long, sure boolean, runs int")
 
 
-def _contexts(marked: DataFrame, length: int, common: np.ndarray) -> DataFrame:
+def _contexts(marked: DataFrame, length: int) -> DataFrame:
     """``rank, id, at, size, context`` for each run of strings whose sample repeats elsewhere.
 
     ``context`` holds the bytes of the whole run.  Of equal contexts in a piece, only
@@ -128,14 +129,19 @@ def _contexts(marked: DataFrame, length: int, common: np.ndarray) -> DataFrame:
     covered by it, have none, and are spread by their id.
 
     A run with a ``common`` sample is sent as single strings under their own ranks, so
-    what surrounds a passage that many texts share is spread over all tasks.  Of equal
-    strings, too, only the lowest id's are sent on.
+    what surrounds a passage that many texts share is spread over all tasks.  The rank
+    says all about such a string, and its context is empty.  Of equal strings, too,
+    only the lowest id's are sent on.
     """
 
+    def of_texts(ranks: pa.Array) -> np.ndarray:
+        """The listed ranks, each told apart by the place of its text."""
+        return np.asarray(ranks.flatten()).view(np.uint64) + mixed(np.repeat(np.arange(len(ranks), dtype=np.uint64), np.diff(np.asarray(ranks.offsets))))
+
     def single(ids: np.ndarray, at: np.ndarray, size: np.ndarray, context: list[bytes]) -> pa.RecordBatch:
         rank, of, place = _string_ranks(context, size, length)
         covered = _held_lower(rank, ids[of])
-        strings = [None if c else context[i][p : p + length] for c, i, p in zip(covered.tolist(), of.tolist(), place.tolist())]
+        strings = [None if c else b"" for c in covered.tolist()]
         key = np.where(covered, ids[of], rank.view(np.int64))
         columns = {"rank": key, "id": ids[of], "at": at[of] + place, "size": np.full(len(of), length), "context": pa.array(strings, pa.binary())}
         return pa.RecordBatch.from_pydict(columns)
@@ -143,11 +149,9 @@ def _contexts(marked: DataFrame, length: int, common: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pieces(batch, 1, CONTEXT_BYTES):
-                ids, texts = np.asarray(rows.column(0)), [t.encode() for t in rows.column(1).to_pylist()]
-                known = rows.column(2)
-                marks = np.asarray(known.flatten()).view(np.uint64) + mixed(np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(np.asarray(known.offsets))))
+                ids, texts = np.asarray(rows.column(0)), rows.column(1).cast(pa.binary()).to_pylist()
                 rank, of, at, n = _runs(texts, length)
-                live = np.isin(rank + mixed(of.astype(np.uint64)), marks)
+                live = np.isin(rank + mixed(of.astype(np.uint64)), of_texts(rows.column(2)))
                 rank, of, at, size = rank[live], of[live], at[live], n[live] + length - 1
                 order = np.argsort(ids[of], kind="stable")
                 context: list[bytes | None] = []
@@ -157,8 +161,9 @@ def _contexts(marked: DataFrame, length: int, common: np.ndarray) -> DataFrame:
                     if owners.setdefault(part, id_) < id_:
                         key[k], part = id_, None
                     context.append(part)
+                common = np.isin(rank[order] + mixed(of[order].astype(np.uint64)), of_texts(rows.column(3)))
                 ids, at, size = ids[of[order]], at[order], size[order]
-                split = np.isin(rank[order], common) & np.array([c is not None for c in context], bool)
+                split = common & np.array([c is not None for c in context], bool)
                 columns = {"rank": key, "id": ids, "at": at, "size": size, "context": pa.array(context, pa.binary())}
                 yield pa.RecordBatch.from_pydict(columns).filter(pa.array(~split))
                 if split.any():
@@ -171,13 +176,17 @@ def _repeated_parts(contexts: DataFrame, length: int) -> DataFrame:
     """``id, start, stop`` of the parts of each context covered by strings that a lower id holds too."""
 
     def covered(rows: pa.Table) -> pa.RecordBatch:
-        ids, at, size = (np.asarray(rows.column(c).combine_chunks()) for c in ("id", "at", "size"))
+        key, ids, at, size = (np.asarray(rows.column(c).combine_chunks()) for c in ("rank", "id", "at", "size"))
         context = rows.column("context").combine_chunks()
-        sent = np.asarray(context.is_valid())
-        out = [(ids[~sent], at[~sent], (at + size)[~sent])]
+        bytes_sent = np.asarray(pc.fill_null(pc.binary_length(context), -1))
+        gone = bytes_sent < 0
+        single = np.flatnonzero(bytes_sent == 0)
+        gone[single[_held_lower(key[single], ids[single])]] = True
+        out = [(ids[gone], at[gone], (at + size)[gone])]
+        sent = bytes_sent > 0
         if sent.any():
             ids, at, size = ids[sent], at[sent], size[sent]
-            rank, of, place = _string_ranks(context.drop_null().to_pylist(), size, length)
+            rank, of, place = _string_ranks(context.filter(pa.array(sent)).to_pylist(), size, length)
             found = np.flatnonzero(_held_lower(rank, ids[of]))
             if len(found):
                 new = np.r_[True, (np.diff(found) != 1) | (of[found[1:]] != of[found[:-1]])]
@@ -210,8 +219,8 @@ def _cut(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in pieces(batch, 1, PIECE_BYTES):
                 out = []
-                for id_, text, parts in zip(*(c.to_pylist() for c in rows.columns)):
-                    text, kept, upto, spans = text.encode(), [], 0, 0
+                for id_, text, parts in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.binary()).to_pylist(), rows.column(2).to_pylist()):
+                    kept, upto, spans = [], 0, 0
                     for start, stop in sorted((p["start"], p["stop"]) for p in parts or ()):
                         if start > upto or not spans:
                             spans += 1
@@ -243,23 +252,24 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     keep = keeper(docs.sparkSession, "remove_repeats")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     digests = keep(rows.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("n_bytes")), "digests")
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored before they are joined, so that a digest or rank with many rows can be split over tasks.
+    firsts = keep(digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "firsts")
     copies = keep(digests.join(firsts, "digest").where("id > first").select("id", F.col("n_bytes").cast("long").alias("n_bytes")), "copies")
 
     texts = rows.join(copies.select("id"), "id", "left_anti")
     alike = Window.partitionBy("rank", "salt")
-    marks = _samples(texts, length).select("id", "rank", "sure", F.count("*").over(alike).alias("same"), F.sum("runs").over(alike).alias("runs")).where("sure OR same > 1")
-    common = F.collect_set(F.when(F.col("runs") > MOST_RUNS, F.col("rank"))).alias("common")
-    marks = keep(marks.groupBy("id").agg(F.collect_list("rank").alias("ranks"), common), "marks")
-    # At most one rank per MOST_RUNS runs of the whole table.
-    common = marks.select(F.explode("common").alias("rank")).distinct().toPandas()["rank"].to_numpy(np.int64).view(np.uint64)
+    samples = _samples(texts, length).select("id", "rank", "sure", F.count("*").over(alike).alias("same"), F.sum("runs").over(alike).alias("runs"))
+    samples = keep(samples.where("sure OR same > 1").select("id", "rank", "runs"), "samples")
+    common = keep(samples.where(F.col("runs") > MOST_RUNS).select("rank", F.lit(True).alias("common")).distinct(), "common")
+    in_common = F.collect_list(F.when(F.col("common"), F.col("rank"))).alias("common")
+    marks = keep(samples.join(common, "rank", "left").groupBy("id").agg(F.collect_list("rank").alias("ranks"), in_common), "marks")
 
     texts = texts.repartition("id")
-    contexts = _contexts(texts.join(marks, "id").select("id", "text", "ranks"), length, common)
+    contexts = _contexts(texts.join(marks, "id").select("id", "text", "ranks", "common"), length)
     parts = _repeated_parts(contexts, length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     cut = _cut(texts.join(parts, "id", "left").select("id", "text", "parts"))
 
     gone = F.when(F.col("n_bytes") >= length, F.col("n_bytes")).otherwise(0).cast("long")
     whole = copies.where(F.col("n_bytes") >= length).select("id", "n_bytes", gone.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
-    short = rows.join(copies.where(F.col("n_bytes") < length).dropDuplicates(["id"]), "id").select("id", "n_bytes", gone.alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.encode("text", "UTF-8").alias("kept"))
+    short = rows.join(copies.where(F.col("n_bytes") < length).dropDuplicates(["id"]), "id").select("id", "n_bytes", gone.alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
     return cut.unionByName(whole).unionByName(short)
