@@ -155,3 +155,9 @@ def test_pipeline_drops_copies_and_texts_without_letters(spark, documents, tmp_p
     documents(rows).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
     found = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert found and found <= {*range(1, 30), 100}
+
+
+def test_repeated_rows_are_scored_each(documents):
+    docs = documents([(1, "one two rare"), (1, "one two rare"), (2, "one two"), (None, "one")])
+    found = lm.score_texts(docs, F.col("doc_id") == 2).collect()
+    assert len(found) == 4 and len({tuple(r) for r in found if r.id == 1}) == 1

@@ -42,8 +42,11 @@ def pieces(batch: pa.RecordBatch, text_column: int, max_bytes: int) -> Iterator[
             yield batch.slice(start, stop - start)
 
 
-def id_text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Cut (id, text) batches into pieces of about ``max_bytes`` of UTF-8 text; a null text is empty."""
+def id_text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple]:
+    """Cut (id, text) batches into pieces of about ``max_bytes`` of UTF-8 text; a null text is empty.
+
+    Columns after the text are passed on as they are.
+    """
     for batch in batches:
         for piece in pieces(batch, 1, max_bytes):
-            yield piece.column(0), [t or b"" for t in piece.column(1).cast(pa.binary()).to_pylist()]
+            yield piece.column(0), [t or b"" for t in piece.column(1).cast(pa.binary()).to_pylist()], *piece.columns[2:]

@@ -169,7 +169,7 @@ class Gru:
         grads.inputs[read[order[first]]] = np.add.reduceat(reads.reshape(len(read), -1)[order], first)
         return grads, state, last, -float(found.sum())
 
-    def trained(self, lessons: Iterable[tuple[np.ndarray, np.ndarray]], most: int = 64, rate: float = 0.004) -> Gru:
+    def trained(self, lessons: Iterable[tuple[np.ndarray, np.ndarray]], most: int = 192, rate: float = 0.006) -> Gru:
         """One pass of truncated backpropagation through time over the texts, with Adam steps.
 
         The tokens and lengths of the texts come in lessons, of which one is held at a

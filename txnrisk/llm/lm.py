@@ -17,7 +17,7 @@ from txnrisk.llm.gru import Gru
 from txnrisk.llm.wordhash import word_hashes
 
 #: Most frequent words whose counts every task holds, and how many of them the network predicts one by one.
-HEAD, PREDICTED = 65_536, 2_046
+HEAD, PREDICTED = 65_536, 4_094
 HIDDEN, ROUNDS = 16, 4
 #: Training words dealt to one learner over all rounds, and the fewest learners.
 WORDS_PER_LEARNER, LEAST_LEARNERS = 20_000_000, 4
@@ -136,7 +136,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ``n_known`` counts tokens seen in training, and ``base_score`` is the add-one
     unigram model over the same counts.  A null text is empty: one end token.  A
     table without training rows gives unknown tokens only.  Rows repeated with an
-    id are counted each and returned once.
+    id are counted and returned each.
     """
     keep = keeper(docs.sparkSession, "score_texts")
     marked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
@@ -160,7 +160,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gains = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
-        for ids, texts in id_text_batches(batches, PIECE_BYTES):
+        for ids, texts, held in id_text_batches(batches, PIECE_BYTES):
             words, place, tokens, lengths = vocabulary.text_tokens(texts)
             text = np.repeat(np.arange(len(texts)), lengths - 1)
             sums = partial(np.bincount, text, minlength=len(texts))
@@ -170,6 +170,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             offsets = np.searchsorted(text[tail], np.arange(len(texts) + 1)).astype("i4")
             yield pa.RecordBatch.from_pydict({
                 "id": ids.cast(pa.int64()),
+                "held_out": held,
                 "n_tokens": lengths.astype(np.int64),
                 "n_known": sums(weights=place >= 0).astype(np.int64) + bool(n_docs),
                 "base": sums(weights=gains[place]) + np.log10(n_docs + 1) - lengths * np.log10(base_weight),
@@ -177,14 +178,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 "tail": pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[tail].view(np.int64))),
             })
 
-    fields = "id long, n_tokens long, n_known long, base double, network double, tail array<long>"
-    scored = keep(marked.select("id", "text").mapInArrow(run, fields), "scored")
+    fields = "id long, held_out boolean, n_tokens long, n_known long, base double, network double, tail array<long>"
+    # The number tells rows with the same id apart.
+    scored = keep(marked.mapInArrow(run, fields).withColumn("row", F.monotonically_increasing_id()), "scored")
     # Words outside the head are each a small share of all, so the join has no hot key.
-    tail = scored.select("id", F.explode("tail").alias("word")).join(counts, "word")
-    tail = tail.groupBy("id").agg(F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.count("*").alias("seen"))
+    tail = scored.select("row", F.explode("tail").alias("word")).join(counts, "word")
+    tail = tail.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("gain"), F.count("*").alias("seen"))
     gain = F.coalesce("gain", F.lit(0.0))
-    found = scored.drop("tail").join(tail, "id", "left").select(
-        "id", "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+    return scored.drop("tail").join(tail, "row", "left").select(
+        "id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + gain).alias("base_score"), (F.col("network") + gain).alias("score"),
     )
-    return found.join(marked.select("id", "held_out"), "id").select("id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
