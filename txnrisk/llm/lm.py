@@ -17,7 +17,7 @@ from txnrisk.llm.gru import Gru
 from txnrisk.llm.wordhash import word_hashes
 
 #: Most frequent words whose counts every task holds, and how many of them the network predicts one by one.
-HEAD, PREDICTED = 65_536, 4_094
+HEAD, PREDICTED = 65_536, 8_190
 HIDDEN, ROUNDS = 16, 4
 #: Training words dealt to one learner over all rounds, and the fewest learners.
 WORDS_PER_LEARNER, LEAST_LEARNERS = 20_000_000, 4
