@@ -13,31 +13,6 @@ WINDOW = 32
 LEAST_STEPS = 100
 
 
-#: Multiplications up to which a matrix product stays on the core of its task; BLAS deals larger ones
-#: to threads that take as much time again as they save.
-SMALL_PRODUCT = 200_000
-
-
-def _blocks(rows: int, a: int, b: int) -> range:
-    return range(0, rows, max(1, SMALL_PRODUCT // (a * b)))
-
-
-def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` in small blocks of rows."""
-    found, starts = np.empty((len(a), b.shape[1]), a.dtype), _blocks(len(a), *b.shape)
-    for i in starts:
-        np.matmul(a[i : i + starts.step], b, out=found[i : i + starts.step])
-    return found
-
-
-def summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a.T @ b`` in small blocks of rows."""
-    found, starts = np.zeros((a.shape[1], b.shape[1]), a.dtype), _blocks(len(a), a.shape[1], b.shape[1])
-    for i in starts:
-        found += a[i : i + starts.step].T @ b[i : i + starts.step]
-    return found
-
-
 def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     """Deal sequences to at most ``most`` lanes of about equal total length, longest first."""
     load = [(0, lane) for lane in range(max(1, min(most, len(lengths))))]
@@ -103,7 +78,7 @@ class Gru:
     def step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after reading one token per lane, and what its gradient needs."""
         hidden = state.shape[1]
-        read, kept = self.inputs.take(token, axis=0), times(state, self.recur)
+        read, kept = self.inputs.take(token, axis=0), state @ self.recur
         gates = 0.5 + 0.5 * np.tanh(0.5 * (read[:, : 2 * hidden] + kept[:, : 2 * hidden]))
         update, reset = gates[:, :hidden], gates[:, hidden:]
         candidate = np.tanh(read[:, 2 * hidden :] + reset * kept[:, 2 * hidden :])
@@ -118,28 +93,28 @@ class Gru:
             # States lie within -1 and 1, so logits stay small enough for exp as they are.
             chosen = logits[np.arange(len(at)), at]
             np.exp(logits, out=logits)
-            total = logits.sum(axis=1)
+            total = logits @ np.ones(logits.shape[1], logits.dtype)
             return chosen - np.log(total), logits / total[:, None] if grads else logits
 
-        found, share = softmax(times(states, self.classes) + self.class_bias, of)
+        found, share = softmax(states @ self.classes + self.class_bias, of)
         back = None
         if grads:
             share[rows, of] -= 1
-            grads.classes += summed(states, share)
+            grads.classes += states.T @ share
             grads.class_bias += share.sum(axis=0)
-            back = times(share, self.classes.T)
+            back = share @ self.classes.T
         order = np.argsort(of, kind="stable")
         bounds = np.searchsorted(of[order], np.arange(len(self.classes[0]) + 1))
         for c in np.flatnonzero(np.diff(bounds)).tolist():
             at = order[bounds[c] : bounds[c + 1]]
             here = states[at]
-            inside, share = softmax(times(here, self.members[c]) + self.member_bias[c], place[at])
+            inside, share = softmax(here @ self.members[c] + self.member_bias[c], place[at])
             found[at] += inside
             if grads:
                 share[np.arange(len(at)), place[at]] -= 1
-                grads.members[c] += summed(here, share)
+                grads.members[c] += here.T @ share
                 grads.member_bias[c] += share.sum(axis=0)
-                back[at] += times(share, self.members[c].T)
+                back[at] += share @ self.members[c].T
         return found, back
 
     def score(self, tokens: np.ndarray, lengths: np.ndarray, most: int = 512) -> np.ndarray:
@@ -194,7 +169,7 @@ class Gru:
         grads.inputs[read[order[first]]] = np.add.reduceat(reads.reshape(len(read), -1)[order], first)
         return grads, state, last, -float(found.sum())
 
-    def trained(self, lessons: Iterable[tuple[np.ndarray, np.ndarray]], most: int = 192, rate: float = 0.006) -> Gru:
+    def trained(self, lessons: Iterable[tuple[np.ndarray, np.ndarray]], most: int = 128, rate: float = 0.004) -> Gru:
         """One pass of truncated backpropagation through time over the texts, with Adam steps.
 
         The tokens and lengths of the texts come in lessons, of which one is held at a
