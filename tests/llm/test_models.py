@@ -161,3 +161,14 @@ def test_repeated_rows_are_scored_each(documents):
     docs = documents([(1, "one two rare"), (1, "one two rare"), (2, "one two"), (None, "one")])
     found = lm.score_texts(docs, F.col("doc_id") == 2).collect()
     assert len(found) == 4 and len({tuple(r) for r in found if r.id == 1}) == 1
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5_000])
+def test_words_are_found_at_their_place(size):
+    rng = np.random.default_rng(size)
+    # Some hashes differ in their last bits only.
+    hashes = np.unique(np.r_[rng.integers(0, 2**64, size, np.uint64), rng.integers(0, 9, size // 100, np.uint64)])
+    words = np.r_[hashes, rng.integers(0, 2**64, 100, np.uint64), np.array([0, 2**64 - 1], np.uint64)]
+    places = {h: i for i, h in enumerate(hashes.tolist())}
+    found = lm.Vocabulary(hashes, np.ones(len(hashes)), np.ones(len(hashes), int)).find(words)
+    assert found.tolist() == [places.get(w, -1) for w in words.tolist()]

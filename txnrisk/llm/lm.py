@@ -22,6 +22,8 @@ HIDDEN, ROUNDS = 16, 4
 #: Training words dealt to one learner over all rounds, and the fewest learners.
 WORDS_PER_LEARNER, LEAST_LEARNERS = 20_000_000, 4
 PIECE_BYTES = 8_000_000
+#: First bits of a word's hash by which it is looked up.
+PLACE_BITS = 18
 #: How network tokens are stored for training, and the bytes of them that a learner holds at a time.
 STORED, LESSON_BYTES = np.dtype("<u2"), 2_000_000
 #: The token that ends every text, and the network's token for all words that it does not predict one by one.
@@ -40,8 +42,16 @@ class Vocabulary:
         """Place of each word, or -1."""
         if not len(self.hashes):
             return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at, -1)
+        # Hashes are spread evenly, so their first bits lead to within a few places of each.
+        shift, end = np.uint64(64 - PLACE_BITS), len(self.hashes) - 1
+        firsts = np.searchsorted(self.hashes, np.arange(2**PLACE_BITS, dtype=np.uint64) << shift).astype(np.int32)
+        place = np.minimum(firsts[words >> shift], end)
+        left = np.flatnonzero(self.hashes[place] != words)
+        for _ in range(int(np.diff(firsts, append=end + 1).max()) - 1):
+            place[left] = np.minimum(place[left] + 1, end)
+            left = left[self.hashes[place[left]] != words[left]]
+        place[left] = -1
+        return place
 
     def text_tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Words, their places here, network tokens with each text's end, and the number of tokens per text."""
