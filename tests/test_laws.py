@@ -68,6 +68,18 @@ def test_returning_tier_opens_a_new_version(spark):
     assert len({r["customer_sk"] for r in h}) == 3 and [r["is_current"] for r in h] == [False, False, True]
 
 
+def test_folding_a_snapshot_sends_no_table_through_the_driver(spark):
+    columns = "customer_id string, customer_segment string, risk_tier string"
+    at = [datetime(2026, 3, d, tzinfo=timezone.utc) for d in (6, 10)]
+    first = spark.createDataFrame([("same", "BASIC", "LOW"), ("moved", "BASIC", "LOW"), ("absent", "BASIC", "LOW")], columns)
+    second = spark.createDataFrame([("same", "BASIC", "LOW"), ("moved", "BASIC", "HIGH"), ("new", "BASIC", "LOW")], columns)
+    folded = history.apply_snapshot(history.apply_snapshot(None, first, at[0]), second, at[1])
+    found = folded.groupBy("customer_id").agg(F.count("*").alias("n"), F.count_if("is_current").alias("current"))
+    assert {tuple(r) for r in found.collect()} == {("same", 1, 1), ("moved", 2, 1), ("absent", 1, 1), ("new", 1, 1)}
+    # Tables as small as these are broadcast wherever the join allows it.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_loads_equal_their_one_pass_form(spark, sf0001):
     bronze = jobs.scored(spark, sf0001)
     silver = staging.stage_transactions(bronze)

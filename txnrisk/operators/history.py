@@ -124,34 +124,29 @@ def apply_snapshot(
             F.lit(True).alias("is_current"),
         )
     closed_rows = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    s, c = snap.alias("s"), current.alias("c")
-    joined = c.join(s, F.col("c.customer_id") == F.col("s.customer_id"), "full_outer")
+    current = history.where(F.col("is_current") & F.col("customer_id").isNotNull()).alias("c")
+    snap = snap.where(F.col("customer_id").isNotNull()).alias("s")
+    joined = current.join(snap, F.col("c.customer_id") == F.col("s.customer_id"), "full_outer")
+    in_hist, in_snap = F.col("c.customer_id").isNotNull(), F.col("s.customer_id").isNotNull()
     same = F.col("c.customer_segment").eqNullSafe(F.col("s.customer_segment")) & F.col("c.risk_tier").eqNullSafe(
         F.col("s.risk_tier")
     )
-    in_hist, in_snap = F.col("c.customer_id").isNotNull(), F.col("s.customer_id").isNotNull()
-    kept = joined.where(in_hist & (~in_snap | same)).select([F.col(f"c.{n}").alias(n) for n in HISTORY_COLUMNS])
-    changed = joined.where(in_hist & in_snap & ~same)
-    closing = changed.select(
-        *[F.col(f"c.{n}").alias(n) for n in HISTORY_COLUMNS if n not in ("valid_to", "is_current")],
-        eff.alias("valid_to"),
-        F.lit(False).alias("is_current"),
-    ).select(*HISTORY_COLUMNS)
-    opening = changed.select(F.col("s.customer_id").alias("customer_id"), "s.customer_segment", "s.risk_tier", eff.alias("valid_from"))
-    newcomers = joined.where(~in_hist & in_snap).select(
-        F.col("s.customer_id").alias("customer_id"), "s.customer_segment", "s.risk_tier", F.col("s._first").alias("valid_from")
-    )
-    opened = opening.unionByName(newcomers).select(
-        history_key("customer_id", "customer_segment", "risk_tier", "valid_from").alias("customer_sk"),
-        "customer_id",
-        "customer_segment",
-        "risk_tier",
-        "valid_from",
+    valid_from = F.when(in_hist, eff).otherwise(F.col("s._first"))
+    kept = F.struct(*[F.col(f"c.{n}").alias(n) for n in HISTORY_COLUMNS])
+    closed = kept.withField("valid_to", eff).withField("is_current", F.lit(False))
+    opened = F.struct(
+        history_key("s.customer_id", "s.customer_segment", "s.risk_tier", valid_from).alias("customer_sk"),
+        F.col("s.customer_id").alias("customer_id"),
+        F.col("s.customer_segment").alias("customer_segment"),
+        F.col("s.risk_tier").alias("risk_tier"),
+        valid_from.alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
-    return closed_rows.unionByName(kept).unionByName(closing).unionByName(opened).select(*HISTORY_COLUMNS)
+    # All outcomes come from the one full join: split by outcome, each part would be an inner or
+    # one-sided join, for which Spark may gather a growing table on the driver and broadcast it.
+    versions = F.when(~in_hist, F.array(opened)).when(in_snap & ~same, F.array(closed, opened)).otherwise(F.array(kept))
+    return closed_rows.unionByName(joined.select(F.inline(versions))).select(*HISTORY_COLUMNS)
 
 
 def load_snapshot(spark: SparkSession, path: str, snapshot: DataFrame, effective_at: datetime, first_from: str | None = None) -> DataFrame:
