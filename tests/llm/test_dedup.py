@@ -76,6 +76,15 @@ def test_repeats_match_a_scan_of_all_strings(documents, seed):
     assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == _without_repeats(texts, 50)
 
 
+def test_repeats_shuffle_the_texts_once(documents):
+    passage = "a passage of more than fifty bytes that two of the texts hold"
+    cut = repeats.remove_repeats(documents([(1, passage), (2, f"again {passage}"), (3, "a text of its own"), (4, None)]), 50)
+    assert {r.id: bytes(r.kept) for r in cut.collect()} == {1: passage.encode(), 2: b"again ", 3: b"a text of its own", 4: b""}
+    final = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning(id" in line and "REPARTITION_BY_COL" in line]
+    assert len([line for line in shuffles if "Reused" not in line]) == 1
+
+
 def test_repeats_inside_a_text_and_repeated_rows_stay_in_the_lowest_id(documents):
     line = "this line of more than fifty bytes stands more than once in several of the texts"
     edge = line[20:50]

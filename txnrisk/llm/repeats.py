@@ -124,6 +124,8 @@ def _samples(docs: DataFrame, length: int) -> DataFrame:
 def _contexts(marked: DataFrame, length: int) -> DataFrame:
     """``rank, id, at, size, context`` for each run of strings whose sample repeats elsewhere.
 
+    Texts without such a sample have null ``ranks`` and are passed over.
+
     ``context`` holds the bytes of the whole run.  Of equal contexts in a piece, only
     those of the lowest id are sent on, each time that it holds them; the others are
     covered by it, have none, and are spread by their id.
@@ -148,7 +150,7 @@ def _contexts(marked: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in pieces(batch, 1, CONTEXT_BYTES):
+            for rows in pieces(batch.filter(batch.column(2).is_valid()), 1, CONTEXT_BYTES):
                 ids, texts = np.asarray(rows.column(0)), rows.column(1).cast(pa.binary()).to_pylist()
                 rank, of, at, n = _runs(texts, length)
                 live = np.isin(rank + mixed(of.astype(np.uint64)), of_texts(rows.column(2)))
@@ -265,7 +267,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     marks = keep(samples.join(common, "rank", "left").groupBy("id").agg(F.collect_list("rank").alias("ranks"), in_common), "marks")
 
     texts = texts.repartition("id")
-    contexts = _contexts(texts.join(marks, "id").select("id", "text", "ranks", "common"), length)
+    # Both joins keep every text, so that Spark shuffles the texts once and reads that shuffle twice.
+    contexts = _contexts(texts.join(marks, "id", "left").select("id", "text", "ranks", "common"), length)
     parts = _repeated_parts(contexts, length).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     cut = _cut(texts.join(parts, "id", "left").select("id", "text", "parts"))
 
